@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.operators import audits, decode
-from tickwise.operators.windows import closed_windows, window_aggregate, window_tick_counts
+from tickwise.operators import windows as win
+from tickwise.operators.windows import closed_windows, window_aggregate
 from tickwise.session import run_folder
 from tickwise.sources import tables
 from tickwise.sources.store import BACKFILL_BATCH_ID, read_store, write_batch
@@ -114,9 +115,9 @@ def closed_exchange_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed_windows(exchange_windows(spark, data_dir), tables.exchange_messages(spark, data_dir))
 
 
-def window_tick_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_tick_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks and priced ticks per asset window and id."""
-    return window_tick_counts(decode_asset_messages(spark, data_dir), ASSETS)
+    return win.window_tick_counts(decode_asset_messages(spark, data_dir), ASSETS)
 
 
 def backfill_windows(spark: SparkSession, messages: DataFrame, feed: Feed, store_path: str) -> DataFrame:
