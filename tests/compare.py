@@ -69,6 +69,10 @@ def diff_rows(got: list[tuple], want: list[tuple], limit: int = 5) -> list[str]:
     problems = []
     if len(g) != len(w):
         problems.append(f"row counts differ: got {len(g)}, want {len(w)}")
+    same = len(g) == len(w) and all(
+        len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(g, w))
+    if same:
+        return problems
     unmatched_w = list(w)
     for row in g:
         for i, cand in enumerate(unmatched_w):
