@@ -49,7 +49,8 @@ def board_replay(store: DataFrame, refreshes: DataFrame, feed: Feed, n: int,
     newest_first = Window.partitionBy("_sec").orderBy(F.desc("_id"))
     cand = rows.withColumn("_rn", F.row_number().over(newest_first)).filter(F.col("_rn") <= n)
 
-    per_second = cand.groupBy("_sec").agg(F.count("*").alias("_cnt"))
+    # Candidates per second are min(rows, n); counting raw ids combines map-side.
+    per_second = rows.groupBy("_sec").agg(F.least(F.count("*"), F.lit(n)).alias("_cnt"))
     upto = Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prefix = per_second.select("_sec", F.sum("_cnt").over(upto).alias("_upto"))
 
