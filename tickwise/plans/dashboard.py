@@ -20,7 +20,6 @@ from tickwise.functions.times import id_insert_second
 from tickwise.operators import boards, history, panels, pricing
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.sources.tables import path_exists
 
 HISTORY_COLUMNS = ["refresh_id", "snapshot_ts", *ASSETS.board, "divisor"]
 HISTORY_SCHEMA = ("id string, rank smallint, symbol string, name string, supply double, "
@@ -48,9 +47,7 @@ def read_history(spark: SparkSession, history_dir: str, keep: int = history.HIST
     base = history_dir.rstrip("/")
     refreshes = spark.read.schema(REFRESH_SCHEMA).parquet(f"{base}/refreshes")
     kept = refreshes.orderBy(F.desc("snapshot_ts"), F.desc("refresh_id")).limit(keep).select("refresh_id")
-    if not path_exists(spark, f"{base}/boards"):
-        return spark.createDataFrame([], HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
-    rows = spark.read.schema(HISTORY_SCHEMA).parquet(f"{base}/boards")
+    rows = tables.read_or_empty(spark, f"{base}/boards", HISTORY_SCHEMA)
     return rows.join(kept, "refresh_id", "left_semi").select(*HISTORY_COLUMNS)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.sources.store import read_store
 from tickwise.streaming.window_stream import read_topic, start_preview, start_window_store
 
 
@@ -22,10 +21,7 @@ def run_window_store(spark: SparkSession, topic_source: str, feed: Feed, store_p
     topic = read_topic(spark, topic_source, max_files_per_trigger=max_files_per_trigger)
     query = start_window_store(spark, topic, feed, store_path, checkpoint_path, trigger={"availableNow": True})
     query.awaitTermination()
-    schema = feed.window_store_schema
-    if not tables.path_exists(spark, store_path):
-        return spark.createDataFrame([], schema)
-    return read_store(spark, store_path, schema)
+    return tables.read_or_empty(spark, store_path, feed.window_store_schema)
 
 
 def _stream_job(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -56,7 +52,7 @@ def _preview_job(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     query = start_preview(read_topic(spark, source), feed, checkpoint_path=f"{base}/checkpoint",
                           trigger={"availableNow": True}, sink=show_and_keep)
     query.awaitTermination()
-    return spark.read.schema(feed.window_store_schema).parquet(changes)
+    return tables.read_or_empty(spark, changes, feed.window_store_schema)
 
 
 def asset_window_preview(spark: SparkSession, data_dir: str) -> DataFrame:

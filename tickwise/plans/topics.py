@@ -51,8 +51,8 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for feed in (ASSETS, EXCHANGES):
         _, bad_path = split_messages(spark, tables.messages(spark, data_dir, feed.name), feed, out)
-        bad = spark.read.schema("topic string, partition int, offset bigint, timestamp timestamp, "
-                                "reason string, value binary").parquet(bad_path)
+        bad = tables.read_or_empty(spark, bad_path, "topic string, partition int, offset bigint, "
+                                                    "timestamp timestamp, reason string, value binary")
         parts.append(bad)
     return parts[0].unionByName(parts[1]).select("topic", "partition", "offset", "timestamp", "reason", "value")
 
