@@ -12,8 +12,16 @@ from tickwise.operators.prefix import running_sums
 
 
 def _outcomes(poll_log: DataFrame) -> DataFrame:
+    """One slim row per response: outcome and record count instead of the body.
+
+    Repeated log rows are exact copies, so each copy is classified where it
+    is read and only the slim columns are shuffled to drop the copies.
+    """
     cols = poll_log.select("poll_id", "feed", "started_at", "finished_at", "status", "body")
-    return classify_responses(distinct_responses(cols))
+    slim = classify_responses(cols).select(
+        "poll_id", "feed", "started_at", "finished_at", "status", "outcome",
+        F.coalesce(F.size("records"), F.lit(0)).alias("n_records"))
+    return distinct_responses(slim)
 
 
 def round_summaries(poll_log: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def response_status_summary(poll_log: DataFrame) -> DataFrame:
     out = _outcomes(poll_log)
     return out.groupBy("feed", "outcome").agg(
         F.count("*").alias("responses"),
-        F.sum(F.coalesce(F.size("records"), F.lit(0))).cast("bigint").alias("records"),
+        F.sum("n_records").cast("bigint").alias("records"),
         F.avg(seconds_between(F.col("started_at"), F.col("finished_at"))).alias("mean_seconds"),
     )
 

@@ -89,6 +89,11 @@ def asset_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.message_counts(tables.asset_messages(spark, data_dir), ASSETS)
 
 
+def exchange_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per exchangeId, with share of the topic and time range."""
+    return audits.message_counts(tables.exchange_messages(spark, data_dir), EXCHANGES)
+
+
 def approx_distinct_assets_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and approximate distinct asset ids per hour."""
     ticks = decode.decode_messages(tables.asset_messages(spark, data_dir), ASSETS)
@@ -136,3 +141,9 @@ def asset_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset store rebuilt from the whole asset topic."""
     return backfill_windows(spark, tables.asset_messages(spark, data_dir), ASSETS,
                             run_folder(spark, "asset-store-backfill"))
+
+
+def exchange_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange store rebuilt from the whole exchange topic."""
+    return backfill_windows(spark, tables.exchange_messages(spark, data_dir), EXCHANGES,
+                            run_folder(spark, "exchange-store-backfill"))

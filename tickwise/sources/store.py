@@ -17,22 +17,36 @@ from tickwise.sources.tables import path_exists
 BACKFILL_BATCH_ID = -1
 
 
-def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Replace the rows of micro-batch ``batch_id`` in the store at ``path``."""
+def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> None:
+    """Replace the rows of micro-batch ``batch_id`` in the store at ``path``.
+
+    For a file store the batch is one partition, written with dynamic
+    partition overwrite.  Another ``fmt`` (such as a document database
+    connector configured through ``options``) is appended to; such a sink
+    must itself make a replayed batch harmless, e.g. by keying documents on
+    (key, window_start, batch_id).
+    """
     tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if fmt != "parquet":
+        tagged.write.format(fmt).options(**(options or {})).mode("append").save()
+        return
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
 
-def store_writer(path: str):
+def store_writer(path: str, fmt: str = "parquet", options: dict[str, str] | None = None):
     """A ``foreachBatch`` function appending each micro-batch to the store."""
     def _write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, path)
+        write_batch(batch, batch_id, path, fmt, options)
     return _write
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A store folder with an explicit schema (``batch_id`` stays a bigint)."""
+def read_store(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """A store with an explicit schema (``batch_id`` stays a bigint)."""
+    if fmt != "parquet":
+        return spark.read.format(fmt).options(**(options or {})).schema(schema).load()
     return spark.read.schema(schema).parquet(path)
 
 

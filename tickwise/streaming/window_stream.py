@@ -56,17 +56,22 @@ def start_window_store(
     checkpoint_path: str,
     trigger: dict | None = None,
     delay: str = WATERMARK_DELAY,
+    store_format: str = "parquet",
+    store_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start the store query; ``trigger`` defaults to every 20 seconds.
 
     Pass ``{"availableNow": True}`` to drain a finite topic and stop.
+    ``store_format``/``store_options`` select another sink, such as a
+    document database connector.
     """
-    if not path_exists(spark, checkpoint_path) and store_has_rows(spark, store_path):
+    if (store_format == "parquet" and not path_exists(spark, checkpoint_path)
+            and store_has_rows(spark, store_path)):
         raise ValueError(f"store {store_path} has rows but checkpoint {checkpoint_path} is new")
     windows = windowed_ticks(topic, feed, delay)
     writer = (windows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(store_writer(store_path))
+              .foreachBatch(store_writer(store_path, store_format, store_options))
               .queryName(f"{feed.name}_window_store"))
     writer = writer.trigger(**(trigger or {"processingTime": STORE_TRIGGER}))
     return writer.start()
