@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import ASSETS, EXCHANGES
 from tickwise.functions.times import id_insert_second
 from tickwise.operators import boards, history, panels, pricing
-from tickwise.session import run_folder
+from tickwise.session import run_folder, workspace
 from tickwise.sources import tables
 
 HISTORY_COLUMNS = ["refresh_id", "snapshot_ts", *ASSETS.board, "divisor"]
@@ -144,6 +144,7 @@ def refresh_dashboard(spark: SparkSession, asset_store: DataFrame, exchange_stor
     Each board is materialised once with a reliable checkpoint, and the
     eight datasets are derived from those copies and the history table.
     """
+    workspace(spark)
     ex_board = boards.board(exchange_store, EXCHANGES, 200).checkpoint()
     as_board = boards.board(asset_store, ASSETS, 300).checkpoint()
     filled = panels.fill_board(ex_board)
