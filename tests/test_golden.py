@@ -197,3 +197,14 @@ def test_window_first_values_follow_time_then_position(spark):
     w = got[T0]
     assert w["rank"] == 3 and w["priceUsd"] == 15.0
     assert sum(1 for _ in got) == 2
+
+
+def test_since_bound_keeps_the_same_newest_rows(spark, small_dir):
+    from tickwise.sources import tables
+    store = tables.asset_store(spark, small_dir)
+    newest = boards.newest_rows(store, 30).collect()
+    oldest_kept = min(r["_id"] for r in newest)
+    since = dt.datetime.fromtimestamp(int(oldest_kept[:8], 16), dt.timezone.utc)
+    bounded = boards.newest_rows(store, 30, since)
+    assert sorted(r["_id"] for r in bounded.collect()) == sorted(r["_id"] for r in newest)
+    assert "PushedFilters: [IsNotNull(_id), GreaterThanOrEqual(_id," in bounded._jdf.queryExecution().executedPlan().toString()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import ASSETS, MESSAGE_SCHEMA
 from tickwise.plans import streams, topics
 from tickwise.sources.store import read_store, write_batch
-from tickwise.streaming.window_stream import read_topic, start_window_store
+from tickwise.streaming.window_stream import read_topic, start_preview, start_window_store
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
 
@@ -105,3 +105,21 @@ def test_preview_emits_every_window_of_a_single_batch(spark, small_dir):
     windows = topics.asset_windows(spark, small_dir)
     assert changes.select(*windows.columns).exceptAll(windows).isEmpty()
     assert windows.exceptAll(changes.select(*windows.columns)).isEmpty()
+
+
+def test_update_mode_reemits_changed_windows(spark, scratch_dir):
+    batches = [[(1, 10.0), (6, 20.0)], [(72, 30.0)], [(73, 40.0)], [(2, 99.0), (7, 50.0)], [(200, 1.0)]]
+    _write_batches(spark, f"{scratch_dir}/src", batches)
+    changes = f"{scratch_dir}/changes"
+
+    def keep(batch, batch_id):
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(changes)
+
+    topic = read_topic(spark, f"{scratch_dir}/src/*/*.parquet", max_files_per_trigger=1)
+    start_preview(topic, ASSETS, checkpoint_path=f"{scratch_dir}/cp", trigger={"availableNow": True},
+                  sink=keep).awaitTermination()
+    got = {}
+    for r in spark.read.parquet(changes).collect():
+        got.setdefault(r["batch_id"], {})[int((r["window_start"] - T0).total_seconds())] = r["priceUsd"]
+    assert [got.get(b, {}) for b in range(5)] == [
+        {-5: 10.0, 0: 15.0, 5: 20.0}, {65: 30.0, 70: 30.0}, {65: 35.0, 70: 35.0}, {5: 35.0}, {195: 1.0, 200: 1.0}]

@@ -9,15 +9,32 @@ newest instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import Feed
 
 
-def newest_rows(store: DataFrame, n: int) -> DataFrame:
-    """The ``n`` rows with the greatest document id (a distributed top-k)."""
-    return store.orderBy(F.desc("_id")).limit(n)
+def inserted_since(store: DataFrame, since: dt.datetime) -> DataFrame:
+    """Rows inserted at or after ``since``.
+
+    The bound is a plain comparison on the document id's leading hex digits,
+    so Parquet min/max statistics skip row groups written earlier.
+    """
+    seconds = int(since.replace(tzinfo=since.tzinfo or dt.timezone.utc).timestamp())
+    return store.filter(F.col("_id") >= F.lit(f"{seconds:08x}"))
+
+
+def newest_rows(store: DataFrame, n: int, since: dt.datetime | None = None) -> DataFrame:
+    """The ``n`` rows with the greatest document id (a distributed top-k).
+
+    ``since`` optionally bounds the scan to rows inserted from then on; it
+    only helps when at least ``n`` rows were inserted after it.
+    """
+    rows = store if since is None else inserted_since(store, since)
+    return rows.orderBy(F.desc("_id")).limit(n)
 
 
 def by_rank(board: DataFrame, feed: Feed) -> DataFrame:
@@ -36,9 +53,10 @@ def one_row_per_key(rows: DataFrame, feed: Feed, fields: list[str], pick: str =
     return chosen.select(*groups, *[F.col(f"_row.{f}").alias(f) for f in fields])
 
 
-def board(store: DataFrame, feed: Feed, n: int | None, pick: str = "oldest") -> DataFrame:
+def board(store: DataFrame, feed: Feed, n: int | None, pick: str = "oldest",
+          since: dt.datetime | None = None) -> DataFrame:
     """The dashboard board over the newest ``n`` rows (all rows when ``n`` is None)."""
-    rows = store if n is None else newest_rows(store, n)
+    rows = store if n is None else newest_rows(store, n, since)
     fields = [f for f in feed.board if f != feed.key]
     out = one_row_per_key(rows, feed, fields, pick).select(*feed.board)
     return by_rank(out, feed)

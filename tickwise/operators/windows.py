@@ -46,6 +46,11 @@ def window_aggregate(
     )
 
 
+def without_window(windows: DataFrame) -> DataFrame:
+    """Window rows without their bounds, as stores without window columns hold them."""
+    return windows.drop("window_start", "window_end")
+
+
 def closed_windows(windows: DataFrame, messages: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """Windows a watermark of ``delay_seconds`` has closed by the end of the topic.
 
