@@ -208,3 +208,33 @@ def test_since_bound_keeps_the_same_newest_rows(spark, small_dir):
     bounded = boards.newest_rows(store, 30, since)
     assert sorted(r["_id"] for r in bounded.collect()) == sorted(r["_id"] for r in newest)
     assert "PushedFilters: [IsNotNull(_id), GreaterThanOrEqual(_id," in bounded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_replay_across_days_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    base = 1_772_400_000
+    secs = sorted({base + rng.choice([0, 1, 2]) * 86_400 + rng.randint(0, 86_399) for _ in range(60)})
+    secs += [base + 3 * 86_400 + 5] * 4          # four rows in one second
+    rows, i = [], 0
+    for s in secs:
+        i += 1
+        key = rng.choice(["a", "b", "c", None])
+        rows.append((f"{s:08x}{i:016x}", key, rng.randint(1, 5), "S", "N", 1.0, 1.0, 1.0, float(i), 0.0, 1.0, 0,
+                     None, None))
+    store = spark.createDataFrame(rows, ASSETS.store_schema)
+    ref_secs = [base - 100, base + 10, base + 86_400 * 1 + 3, base + 86_400 * 2 + 50_000,
+                base + 86_400 * 3 + 5, base + 86_400 * 5, base + 86_400 * 2 + 86_399]
+    refreshes = spark.createDataFrame(
+        [(k, "s", k, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=t, microseconds=500)) for k, t in enumerate(ref_secs)],
+        "refresh_id bigint, session_id string, n_intervals int, refreshed_at timestamp")
+    n = 3
+    got = {(r["refresh_id"], r["id"]): r["priceUsd"]
+           for r in history.board_replay(store, refreshes, ASSETS, n).collect()}
+    want = {}
+    for k, t in enumerate(ref_secs):
+        visible = sorted((r for r in rows if int(r[0][:8], 16) <= t), key=lambda r: r[0], reverse=True)[:n]
+        for r in sorted(visible, key=lambda r: r[0], reverse=True):
+            want[(k, r[1])] = r[8]
+    assert got == want

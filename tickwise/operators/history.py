@@ -12,7 +12,9 @@ three bounded steps:
    shrinks the store to at most ``n`` rows per second.
 2. Those candidates get consecutive positions in document-id order from a
    running count over seconds, and each refresh gets its cut: the position
-   of the last candidate it can see.
+   of the last candidate it can see.  Both the running count and the cut
+   sweep run per day, with a small carry from the days before, so no step
+   orders the whole time span in one task.
 3. A refresh needs positions ``(cut - n, cut]``: at most two buckets of
    width ``n``.  An equi-join on the bucket number (the refresh side is
    small) fetches exactly those rows.
@@ -26,12 +28,46 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import ASSETS, Feed
 from tickwise.functions.times import id_insert_second
 from tickwise.operators.boards import one_row_per_key
+from tickwise.operators.prefix import running_sums
 from tickwise.operators.pricing import screen_and_rescale
 
 ASSET_BOARD_ROWS = 300
 HISTORY_LENGTH = 10
 
 
+SECONDS_PER_DAY = 86_400
+
+
+def refresh_cuts(prefix: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Per refresh, ``_cut``: candidates inserted at or before its second.
+
+    ``prefix`` holds ``_sec`` and the running count ``_upto``.  Each day is
+    swept on its own (seconds and refreshes in time order, the last count
+    seen so far), and a refresh that sees no second of its own day takes the
+    total of the days before it.
+    """
+    def day(t: str):
+        return F.floor(F.col(t) / SECONDS_PER_DAY).cast("bigint")
+
+    marks = prefix.select(
+        F.col("_sec").alias("_t"), day("_sec").alias("_day"), F.lit(0).alias("_kind"), "_upto",
+        F.lit(None).cast("bigint").alias("refresh_id"), F.lit(None).cast("timestamp").alias("refreshed_at"))
+    refs = refreshes.select(
+        F.unix_seconds("refreshed_at").alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast("bigint").alias("_upto"), "refresh_id", "refreshed_at").withColumn("_day", day("_t"))
+    days = (marks.select("_day", F.col("_upto").alias("_v"))
+            .unionByName(refs.select("_day", F.lit(0).cast("bigint").alias("_v")))
+            .groupBy("_day").agg(F.max("_v").alias("_day_upto")))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.select("_day", F.coalesce(F.max("_day_upto").over(before), F.lit(0)).alias("_before"))
+    sweep = Window.partitionBy("_day").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = (marks.unionByName(refs)
+             .withColumn("_seen", F.last("_upto", ignorenulls=True).over(sweep))
+             .filter(F.col("_kind") == 1))
+    return swept.join(carry, "_day").select(
+        "refresh_id", "refreshed_at", F.coalesce("_seen", "_before").alias("_cut"))
+
+
 def latest_refreshes(refreshes: DataFrame, keep: int) -> DataFrame:
     """The ``keep`` refreshes latest by (refreshed_at, refresh_id)."""
     return refreshes.orderBy(F.desc("refreshed_at"), F.desc("refresh_id")).limit(keep)
@@ -51,20 +87,9 @@ def board_replay(store: DataFrame, refreshes: DataFrame, feed: Feed, n: int,
 
     # Candidates per second are min(rows, n); counting raw ids combines map-side.
     per_second = rows.groupBy("_sec").agg(F.least(F.count("*"), F.lit(n)).alias("_cnt"))
-    upto = Window.orderBy("_sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefix = per_second.select("_sec", F.sum("_cnt").over(upto).alias("_upto"))
-
-    marks = prefix.select(
-        F.col("_sec").alias("_t"), F.lit(0).alias("_kind"), "_upto",
-        F.lit(None).cast("bigint").alias("refresh_id"), F.lit(None).cast("timestamp").alias("refreshed_at"))
-    refs = refreshes.select(
-        F.unix_seconds("refreshed_at").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_upto"), "refresh_id", "refreshed_at")
-    sweep = Window.orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cuts = (marks.unionByName(refs)
-            .withColumn("_cut", F.coalesce(F.last("_upto", ignorenulls=True).over(sweep), F.lit(0)))
-            .filter(F.col("_kind") == 1)
-            .select("refresh_id", "refreshed_at", "_cut"))
+    # Running candidate count over seconds, computed per day plus a carry.
+    prefix = running_sums(per_second, "_sec", ["_cnt"], ["_upto"], bucket_width=SECONDS_PER_DAY)
+    cuts = refresh_cuts(prefix, refreshes)
 
     lo = F.greatest(F.col("_cut") - n + 1, F.lit(1))
     hi = F.col("_cut")
