@@ -22,6 +22,20 @@ from tickwise.sources.tables import path_exists
 
 STORE_TRIGGER = "20 seconds"
 PREVIEW_TRIGGER = "2 seconds"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep window state in RocksDB unless the session already chose a store.
+
+    Open windows times keys can far exceed executor memory on a large topic;
+    RocksDB keeps that state on local disk with a bounded cache and
+    checkpoints it incrementally.  The choice is recorded in the query's
+    checkpoint on its first run.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
 def read_topic(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -68,6 +82,7 @@ def start_window_store(
     if (store_format == "parquet" and not path_exists(spark, checkpoint_path)
             and store_has_rows(spark, store_path)):
         raise ValueError(f"store {store_path} has rows but checkpoint {checkpoint_path} is new")
+    prefer_rocksdb_state(spark)
     windows = windowed_ticks(topic, feed, delay)
     writer = (windows.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_path)
@@ -90,6 +105,7 @@ def start_preview(
     ``sink`` may be a ``foreachBatch`` function to keep the changes instead
     of printing them.
     """
+    prefer_rocksdb_state(topic.sparkSession)
     windows = windowed_ticks(topic, feed, delay)
     writer = windows.writeStream.outputMode("update").queryName(f"{feed.name}_window_preview")
     if checkpoint_path:
