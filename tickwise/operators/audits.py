@@ -133,3 +133,25 @@ def store_replay_duplicates(store: DataFrame, feed: Feed) -> DataFrame:
     return groups.filter(F.col("copies") > 1).select(
         F.lit(feed.name).alias("feed"), "first_id", "last_id",
         F.col(feed.key).alias("key_value"), "batch_id", "window_start", "copies")
+
+
+def store_gaps(store: DataFrame, feed: Feed, slide_seconds: int = 5) -> DataFrame:
+    """Per key: stored window starts and how many slide steps between them are missing.
+
+    The expected windows of a key are every ``slide_seconds`` step from its
+    first to its last stored window start; rows without a window start are
+    left out.  All counts combine map-side, so a hot key costs no extra.
+    """
+    rows = store.filter(F.col("window_start").isNotNull())
+    per_key = rows.groupBy(feed.key).agg(
+        F.min("window_start").alias("first_window_start"),
+        F.max("window_start").alias("last_window_start"),
+        F.count_distinct("window_start").alias("stored_windows"),
+    )
+    span = (F.unix_seconds("last_window_start") - F.unix_seconds("first_window_start"))
+    expected = F.floor(span / slide_seconds).cast("bigint") + 1
+    return per_key.select(
+        F.lit(feed.name).alias("feed"), F.col(feed.key).alias("key_value"),
+        "first_window_start", "last_window_start", "stored_windows",
+        (expected - F.col("stored_windows")).alias("missing_windows"),
+    )

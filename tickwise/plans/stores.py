@@ -110,6 +110,13 @@ def store_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(e)
 
 
+def store_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and key: window starts missing between its first and last stored window."""
+    a = audits.store_gaps(tables.asset_store(spark, data_dir), ASSETS)
+    e = audits.store_gaps(tables.exchange_store(spark, data_dir), EXCHANGES)
+    return a.unionByName(e)
+
+
 def exchange_board_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange board with nulls replaced by zero, as the panels get it."""
     return panels.fill_board(exchange_board(spark, data_dir))
