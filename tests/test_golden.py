@@ -238,3 +238,10 @@ def test_replay_across_days_matches_brute_force(spark):
         for r in sorted(visible, key=lambda r: r[0], reverse=True):
             want[(k, r[1])] = r[8]
     assert got == want
+
+
+def test_without_window_drops_only_the_bounds(spark, small_dir):
+    from tickwise.operators.windows import without_window
+    from tickwise.plans import topics
+    w = topics.asset_windows(spark, small_dir)
+    assert without_window(w).columns == [c for c in w.columns if c not in ("window_start", "window_end")]

@@ -123,3 +123,16 @@ def test_update_mode_reemits_changed_windows(spark, scratch_dir):
         got.setdefault(r["batch_id"], {})[int((r["window_start"] - T0).total_seconds())] = r["priceUsd"]
     assert [got.get(b, {}) for b in range(5)] == [
         {-5: 10.0, 0: 15.0, 5: 20.0}, {65: 30.0, 70: 30.0}, {65: 35.0, 70: 35.0}, {5: 35.0}, {195: 1.0, 200: 1.0}]
+
+
+def test_feed_job_runs_preview_and_store_together(spark, small_dir, scratch_dir):
+    from tickwise.streaming.window_stream import start_feed_job
+    seen = []
+    queries = start_feed_job(spark, f"{small_dir}/asset_messages.parquet", ASSETS, f"{scratch_dir}/store",
+                             f"{scratch_dir}/cp", preview=True, trigger={"availableNow": True},
+                             preview_sink=lambda df, bid: seen.append(df.count()))
+    for q in queries:
+        q.awaitTermination()
+    assert len(queries) == 2 and sum(seen) == topics.asset_windows(spark, small_dir).count()
+    stored = read_store(spark, f"{scratch_dir}/store", ASSETS.window_store_schema)
+    assert stored.count() == topics.closed_asset_windows(spark, small_dir).count()

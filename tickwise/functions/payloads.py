@@ -31,19 +31,17 @@ def decode_record(text: Column, feed: Feed) -> Column:
     return F.from_json(text, feed.record)
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (NaN tokens allowed)."""
-    return F.from_json(text, MEMBER_MAP).isNotNull()
+def member_map(text: Column) -> Column:
+    """The payload's top-level members as a map; null unless it is one JSON object.
 
+    NaN and infinity tokens are accepted, as the feed writes them.
+    """
+    return F.from_json(text, MEMBER_MAP)
 
-def string_member_present(text: Column, member: str) -> Column:
-    """True when the object's top-level ``member`` is a non-null JSON string.
 
-    The map parse tells present-and-not-null; the pattern tells that the
-    member was written as a quoted string rather than a number or literal.
-    """
-    pattern = r'"' + member + r'"\s*:\s*"'
-    return F.from_json(text, MEMBER_MAP)[member].isNotNull() & text.rlike(pattern)
+def written_as_string(text: Column, member: str) -> Column:
+    """True when the top-level ``member`` is written as a quoted JSON string."""
+    return text.rlike(r'"' + member + r'"\s*:\s*"')
 
 
 def data_records(body: Column) -> Column:

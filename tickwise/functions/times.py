@@ -16,11 +16,6 @@ def id_insert_time(doc_id: Column) -> Column:
     return F.timestamp_seconds(id_insert_second(doc_id))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Seconds since the epoch as a double, keeping microseconds."""
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds, as a double with microsecond precision."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.payloads import MEMBER_MAP, decode_record, payload_text
+from tickwise.functions.payloads import decode_record, member_map, payload_text, written_as_string
 from tickwise.functions.schemas import Feed
 
 
@@ -37,9 +37,8 @@ def classify_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     ``no_key``: the feed's key member is absent, null or not a JSON string.
     """
     text = F.col("value").cast("string")
-    members = F.from_json(text, MEMBER_MAP)
-    key_is_string = text.rlike(r'"' + feed.key + r'"\s*:\s*"')
-    with_members = messages.withColumn("_members", members)
+    key_is_string = written_as_string(text, feed.key)
+    with_members = messages.withColumn("_members", member_map(text))
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
         .when(F.col("_members").isNull(), F.lit("malformed"))
@@ -51,7 +50,7 @@ def classify_messages(messages: DataFrame, feed: Feed) -> DataFrame:
 def decode_null_profile(messages: DataFrame, feed: Feed) -> DataFrame:
     """Per topic and declared field: well-formed messages and how many decode to null."""
     text = F.col("value").cast("string")
-    well_formed = messages.filter(F.from_json(text, MEMBER_MAP).isNotNull())
+    well_formed = messages.filter(member_map(text).isNotNull())
     decoded = well_formed.select("topic", decode_record(text, feed).alias("r"))
     names = [f.name for f in feed.record.fields]
     counts = decoded.groupBy("topic").agg(

@@ -120,15 +120,19 @@ def start_preview(
 
 def start_feed_job(spark: SparkSession, topic_source: str, feed: Feed, store_path: str,
                    checkpoint_path: str, preview: bool = False, fmt: str = "parquet",
-                   options: dict[str, str] | None = None) -> list[StreamingQuery]:
+                   options: dict[str, str] | None = None, trigger: dict | None = None,
+                   preview_sink=None) -> list[StreamingQuery]:
     """The full job of one feed: an optional console preview and the store query.
 
     Each query reads the topic separately and keeps its own checkpoint.
+    ``trigger`` overrides both queries' triggers (e.g. to drain a backlog).
+    Returns the started queries, the store query last.
     """
     queries = []
     if preview:
         queries.append(start_preview(read_topic(spark, topic_source, fmt, options), feed,
-                                     checkpoint_path=f"{checkpoint_path.rstrip('/')}-preview"))
+                                     checkpoint_path=f"{checkpoint_path.rstrip('/')}-preview",
+                                     trigger=trigger, sink=preview_sink))
     queries.append(start_window_store(spark, read_topic(spark, topic_source, fmt, options), feed,
-                                      store_path, checkpoint_path))
+                                      store_path, checkpoint_path, trigger=trigger))
     return queries
