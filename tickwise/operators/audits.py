@@ -126,9 +126,17 @@ def store_batch_sizes(store: DataFrame, feed_name: str) -> DataFrame:
 
 
 def store_replay_duplicates(store: DataFrame, feed: Feed) -> DataFrame:
-    """Groups of store rows equal in every column but the document id."""
+    """Groups of store rows equal in every column but the document id.
+
+    As for payloads, a first pass shuffles only 64-bit hashes of the rows;
+    the exact grouping runs on rows whose hash repeats.
+    """
     same = [c for c in store.columns if c != "_id"]
-    groups = store.groupBy(*same).agg(
+    hashed = store.withColumn("_h", F.xxhash64(*[F.col(c) for c in same]))
+    repeated = (hashed.groupBy("_h").agg(F.count("*").alias("_n"))
+                .filter(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    groups = candidates.groupBy(*same).agg(
         F.min("_id").alias("first_id"), F.max("_id").alias("last_id"), F.count("*").alias("copies"))
     return groups.filter(F.col("copies") > 1).select(
         F.lit(feed.name).alias("feed"), "first_id", "last_id",
