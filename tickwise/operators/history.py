@@ -12,9 +12,9 @@ three bounded steps:
    shrinks the store to at most ``n`` rows per second.
 2. Those candidates get consecutive positions in document-id order from a
    running count over seconds, and each refresh gets its cut: the position
-   of the last candidate it can see.  Both the running count and the cut
-   sweep run per day, with a small carry from the days before, so no step
-   orders the whole time span in one task.
+   of the last candidate it can see.  One running sum over seconds and
+   refreshes together gives both; it runs per day with a small carry from
+   the days before, so no step orders the whole time span in one task.
 3. A refresh needs positions ``(cut - n, cut]``: at most two buckets of
    width ``n``.  An equi-join on the bucket number (the refresh side is
    small) fetches exactly those rows.
@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, Feed
 from tickwise.functions.times import id_insert_second
-from tickwise.operators.boards import one_row_per_key
 from tickwise.operators.prefix import running_sums
 from tickwise.operators.pricing import screen_and_rescale
+from tickwise.session import materialize
 
 ASSET_BOARD_ROWS = 300
 HISTORY_LENGTH = 10
@@ -38,34 +38,29 @@ HISTORY_LENGTH = 10
 SECONDS_PER_DAY = 86_400
 
 
-def refresh_cuts(prefix: DataFrame, refreshes: DataFrame) -> DataFrame:
-    """Per refresh, ``_cut``: candidates inserted at or before its second.
+def running_counts(per_second: DataFrame, refreshes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Running candidate counts over seconds, and each refresh's cut.
 
-    ``prefix`` holds ``_sec`` and the running count ``_upto``.  Each day is
-    swept on its own (seconds and refreshes in time order, the last count
-    seen so far), and a refresh that sees no second of its own day takes the
-    total of the days before it.
+    Seconds (with their candidate count) and refreshes (counting 0) form one
+    event table ordered by (second, seconds before refreshes).  A single
+    running sum, computed per day with a carry from earlier days, gives each
+    second its inclusive count ``_upto`` and each refresh its ``_cut``: the
+    candidates inserted at or before its second.  Refreshes tied in one
+    second add nothing, so their order among themselves does not matter.
+    The event table is written once to the workspace and read back.
     """
-    def day(t: str):
-        return F.floor(F.col(t) / SECONDS_PER_DAY).cast("bigint")
-
-    marks = prefix.select(
-        F.col("_sec").alias("_t"), day("_sec").alias("_day"), F.lit(0).alias("_kind"), "_upto",
+    seconds = per_second.select(
+        (F.col("_sec") * 2).alias("_ord"), F.col("_cnt").alias("_v"), "_sec",
         F.lit(None).cast("bigint").alias("refresh_id"), F.lit(None).cast("timestamp").alias("refreshed_at"))
     refs = refreshes.select(
-        F.unix_seconds("refreshed_at").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_upto"), "refresh_id", "refreshed_at").withColumn("_day", day("_t"))
-    days = (marks.select("_day", F.col("_upto").alias("_v"))
-            .unionByName(refs.select("_day", F.lit(0).cast("bigint").alias("_v")))
-            .groupBy("_day").agg(F.max("_v").alias("_day_upto")))
-    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = days.select("_day", F.coalesce(F.max("_day_upto").over(before), F.lit(0)).alias("_before"))
-    sweep = Window.partitionBy("_day").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = (marks.unionByName(refs)
-             .withColumn("_seen", F.last("_upto", ignorenulls=True).over(sweep))
-             .filter(F.col("_kind") == 1))
-    return swept.join(carry, "_day").select(
-        "refresh_id", "refreshed_at", F.coalesce("_seen", "_before").alias("_cut"))
+        (F.unix_seconds("refreshed_at") * 2 + 1).alias("_ord"), F.lit(0).cast("bigint").alias("_v"),
+        F.lit(None).cast("bigint").alias("_sec"), "refresh_id", "refreshed_at")
+    events = running_sums(seconds.unionByName(refs), "_ord", ["_v"], ["_upto"], bucket_width=2 * SECONDS_PER_DAY)
+    # One row per second or refresh: small, read twice below, so write it once.
+    events = materialize(events, "replay-events")
+    prefix = events.filter(F.col("_sec").isNotNull()).select("_sec", "_upto")
+    cuts = events.filter(F.col("_sec").isNull()).select("refresh_id", "refreshed_at", F.col("_upto").alias("_cut"))
+    return prefix, cuts
 
 
 def latest_refreshes(refreshes: DataFrame, keep: int) -> DataFrame:
@@ -79,6 +74,8 @@ def board_replay(store: DataFrame, refreshes: DataFrame, feed: Feed, n: int,
 
     Columns: refresh_id, refreshed_at, the feed's board columns.
     """
+    if pick not in ("oldest", "newest"):
+        raise ValueError("pick must be 'oldest' or 'newest'")
     fields = [f for f in feed.board if f != feed.key]
     rows = store.select("_id", *feed.board).withColumn("_sec", id_insert_second(F.col("_id")))
 
@@ -87,9 +84,7 @@ def board_replay(store: DataFrame, refreshes: DataFrame, feed: Feed, n: int,
 
     # Candidates per second are min(rows, n); counting raw ids combines map-side.
     per_second = rows.groupBy("_sec").agg(F.least(F.count("*"), F.lit(n)).alias("_cnt"))
-    # Running candidate count over seconds, computed per day plus a carry.
-    prefix = running_sums(per_second, "_sec", ["_cnt"], ["_upto"], bucket_width=SECONDS_PER_DAY)
-    cuts = refresh_cuts(prefix, refreshes)
+    prefix, cuts = running_counts(per_second, refreshes)
 
     lo = F.greatest(F.col("_cut") - n + 1, F.lit(1))
     hi = F.col("_cut")
@@ -104,9 +99,15 @@ def board_replay(store: DataFrame, refreshes: DataFrame, feed: Feed, n: int,
     positioned = (cand.join(prefix, "_sec")
                   .withColumn("_pos", F.col("_upto") - F.col("_rn") + 1)
                   .withColumn("_bucket", bucket_of(F.col("_pos"))))
-    visible = positioned.join(wanted, "_bucket").filter(F.col("_pos").between(F.col("_lo"), F.col("_hi")))
-    return one_row_per_key(visible, feed, fields, pick, group_cols=["refresh_id", "refreshed_at"]).select(
-        "refresh_id", "refreshed_at", *feed.board)
+    # Positions are unique and follow document-id order, so the oldest (or
+    # newest) row of a key is its smallest (or largest) position: a hash
+    # aggregate over slim rows, after which the fields are fetched by position.
+    slim = positioned.select("_pos", "_bucket", feed.key)
+    visible = slim.join(wanted, "_bucket").filter(F.col("_pos").between(F.col("_lo"), F.col("_hi")))
+    pick_pos = F.min("_pos") if pick == "oldest" else F.max("_pos")
+    chosen = visible.groupBy("refresh_id", "refreshed_at", feed.key).agg(pick_pos.alias("_pos"))
+    fields_by_pos = positioned.select("_pos", *fields)
+    return chosen.join(fields_by_pos, "_pos").select("refresh_id", "refreshed_at", *feed.board)
 
 
 def asset_board_replay(store: DataFrame, refreshes: DataFrame, n: int = ASSET_BOARD_ROWS,

@@ -27,7 +27,9 @@ def running_sums(
 ) -> DataFrame:
     """Add inclusive running sums of ``value_cols`` ordered by ``order_col``.
 
-    ``order_col`` must be an integer column whose values are unique.
+    ``order_col`` is an integer column.  Rows tied on it are summed in an
+    arbitrary order among themselves, which only matters if they add
+    non-zero values.
     """
     bucket = "_prefix_bucket"
     b = df.withColumn(bucket, F.floor(F.col(order_col) / bucket_width))
