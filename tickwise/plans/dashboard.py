@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import ASSETS, EXCHANGES
 from tickwise.functions.times import id_insert_second
 from tickwise.operators import boards, history, panels, pricing
-from tickwise.session import run_folder, workspace
+from tickwise.session import materialize, run_folder
 from tickwise.sources import tables
 
 HISTORY_COLUMNS = ["refresh_id", "snapshot_ts", *ASSETS.board, "divisor"]
@@ -141,12 +141,11 @@ def refresh_dashboard(spark: SparkSession, asset_store: DataFrame, exchange_stor
                       keep: int = history.HISTORY_LENGTH) -> dict[str, DataFrame]:
     """One timed refresh: read both boards once, advance the history, build panels.
 
-    Each board is materialised once with a reliable checkpoint, and the
-    eight datasets are derived from those copies and the history table.
+    Each board is computed once and written to the workspace, and the eight
+    datasets are derived from those copies and the history table.
     """
-    workspace(spark)
-    ex_board = boards.board(exchange_store, EXCHANGES, 200).checkpoint()
-    as_board = boards.board(asset_store, ASSETS, 300).checkpoint()
+    ex_board = materialize(boards.board(exchange_store, EXCHANGES, 200), "exchange-board")
+    as_board = materialize(boards.board(asset_store, ASSETS, 300), "asset-board")
     filled = panels.fill_board(ex_board)
     stamp = F.lit(refreshed_at).cast("timestamp")
     stamped = pricing.screen_and_rescale(as_board).select(

@@ -45,8 +45,12 @@ def _preview_job(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     changes = f"{base}/changes"
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        batch.show(20, truncate=False)
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
+        batch.persist()
+        try:
+            batch.show(20, truncate=False)
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
+        finally:
+            batch.unpersist()
 
     source = tables.table_path(data_dir, "asset_messages" if feed is ASSETS else "exchange_messages")
     query = start_preview(read_topic(spark, source), feed, checkpoint_path=f"{base}/checkpoint",
