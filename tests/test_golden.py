@@ -115,6 +115,7 @@ def _messages(spark, payloads):
 
 
 def test_decode_golden(spark):
+    # Payloads made up for the test; some are deliberately broken.
     payloads = [
         b'{"id": "a", "rank": "1", "priceUsd": 2.5}',
         b'{"id": "b", "rank": 40000, "priceUsd": NaN, "changePercent1Hr": 3}',
@@ -131,6 +132,7 @@ def test_decode_golden(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Payloads made up for the test; most are deliberately broken.
     payloads = [b'', b'{"id": "a", "ra', b'[1, 2]', b'{"rank": 1}', b'{"id": null}', b'{"id": 5}',
                 b'{"id": "ok", "priceUsd": NaN}']
     got = {r["offset"]: r["reason"] for r in decode.classify_messages(_messages(spark, payloads), ASSETS).collect()}
@@ -138,12 +140,14 @@ def test_quarantine_reasons(spark):
 
 
 def _poll_rows(spark, rows):
+    """Response-log rows made up for the test (the URL is a reserved example name)."""
     return spark.createDataFrame(
         [(pid, feed, "https://api.example.invalid/" + feed, T0, T0 + dt.timedelta(seconds=1), status, body)
          for pid, feed, status, body in rows], POLL_LOG_SCHEMA)
 
 
 def test_unpack_and_health_golden(spark):
+    # A response log made up for the test, with broken and repeated responses.
     two = json.dumps({"data": [{"id": "a", "rank": "1", "priceUsd": "2.5", "maxSupply": None},
                                {"id": "b", "rank": "1.0", "priceUsd": ""}]})
     log = _poll_rows(spark, [

@@ -11,13 +11,21 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import ASSETS, MESSAGE_SCHEMA
 from tickwise.plans import streams, topics
 from tickwise.sources.store import read_store, write_batch
-from tickwise.streaming.window_stream import read_topic, start_preview, start_window_store
+from tickwise.streaming.window_stream import (
+    read_topic,
+    rows_dropped_by_watermark,
+    start_preview,
+    start_window_store,
+)
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
 
 
 def _write_batches(spark, folder, batches):
-    """One Parquet file per batch of (seconds after T0, price) ticks, in order."""
+    """One Parquet file per batch of (seconds after T0, price) ticks, in order.
+
+    The ticks are made up for the test.
+    """
     offset = 0
     for i, ticks in enumerate(batches):
         rows = []
@@ -41,7 +49,11 @@ def test_late_ticks_follow_the_previous_watermark(spark, scratch_dir):
     _write_batches(spark, f"{scratch_dir}/src", batches)
     store, cp = f"{scratch_dir}/store", f"{scratch_dir}/cp"
     topic = read_topic(spark, f"{scratch_dir}/src/*/*.parquet", max_files_per_trigger=1)
-    start_window_store(spark, topic, ASSETS, store, cp, trigger={"availableNow": True}).awaitTermination()
+    query = start_window_store(spark, topic, ASSETS, store, cp, trigger={"availableNow": True})
+    query.awaitTermination()
+    # The late ticks at 2 s and 7 s fall in two already closed windows; rows are
+    # merged per window before the state store, so two rows are dropped.
+    assert rows_dropped_by_watermark(query) == 2
     prices, rows = _store_prices(spark, store)
     assert prices == {-5: 10.0, 0: 15.0, 5: 35.0, 65: 35.0, 70: 35.0}
     by_end = sorted(rows, key=lambda r: r["window_end"])

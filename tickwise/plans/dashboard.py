@@ -29,17 +29,21 @@ REFRESH_SCHEMA = "snapshot_ts timestamp, refresh_id bigint"
 
 
 def append_snapshots(stamped: DataFrame, refreshes: DataFrame, history_dir: str) -> None:
-    """Add stamped boards, and their refreshes, to the history table.
+    """Append stamped boards, and their refreshes, to the history table.
 
-    Each refresh is its own partition, written with dynamic partition
-    overwrite, so re-adding a refresh replaces it.  Refreshes are recorded
-    separately so that an empty board still takes a place in the history.
+    A refresh already in the table is skipped (boards and refreshes are
+    checked separately), so adding it again, or again after a failure
+    between the two writes, changes nothing.  Refreshes are recorded separately so that an empty board still
+    takes a place in the history.
     """
+    spark = stamped.sparkSession
     base = history_dir.rstrip("/")
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("refresh_id").parquet(f"{base}/boards"))
-    (refreshes.select("refresh_id", "snapshot_ts").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("refresh_id").parquet(f"{base}/refreshes"))
+    known_boards = tables.read_or_empty(spark, f"{base}/boards", HISTORY_SCHEMA).select("refresh_id").distinct()
+    stamped.join(known_boards, "refresh_id", "left_anti").write.mode("append") \
+        .partitionBy("refresh_id").parquet(f"{base}/boards")
+    known = tables.read_or_empty(spark, f"{base}/refreshes", REFRESH_SCHEMA).select("refresh_id")
+    refreshes.select("refresh_id", "snapshot_ts").join(known, "refresh_id", "left_anti").write.mode("append") \
+        .partitionBy("refresh_id").parquet(f"{base}/refreshes")
 
 
 def read_history(spark: SparkSession, history_dir: str, keep: int = history.HISTORY_LENGTH) -> DataFrame:

@@ -37,11 +37,12 @@ def split_messages(spark: SparkSession, messages: DataFrame, feed: Feed, out_dir
     """Write a topic's messages in one pass to a clean and a quarantine table.
 
     Returns the two table paths.  Quarantined rows carry their ``reason``.
+    ``out_dir`` must not already hold this feed's tables.
     """
     classified = decode.classify_messages(messages, feed).withColumn(
         "lane", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
     base = f"{out_dir.rstrip('/')}/{feed.name}"
-    classified.write.mode("overwrite").partitionBy("lane").parquet(base)
+    classified.write.partitionBy("lane").parquet(base)
     return f"{base}/lane=clean", f"{base}/lane=quarantine"
 
 

@@ -67,8 +67,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers under ``path`` whose write committed (has ``_SUCCESS``)."""
+def _versions(spark: SparkSession, path: str, complete_only: bool) -> list[int]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -78,11 +77,16 @@ def complete_versions(spark: SparkSession, path: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("version="):
             marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not complete_only or fs.exists(marker):
                 found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers under ``path`` whose write committed (has ``_SUCCESS``)."""
+    return _versions(spark, path, complete_only=True)
+
+
 def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/version={version:08d}"
 
@@ -95,8 +99,12 @@ def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def write_next_version(df: DataFrame, spark: SparkSession, path: str) -> str:
-    """Write ``df`` as the next version of the table; older versions stay readable."""
-    versions = complete_versions(spark, path)
+    """Write ``df`` as a new version of the table; older versions stay readable.
+
+    The number follows every version folder present, including one left
+    incomplete by a failed write, so no existing folder is ever replaced.
+    """
+    versions = _versions(spark, path, complete_only=False)
     target = version_path(path, (versions[-1] + 1) if versions else 1)
-    df.write.mode("overwrite").parquet(target)
+    df.write.parquet(target)
     return target

@@ -136,3 +136,19 @@ def start_feed_job(spark: SparkSession, topic_source: str, feed: Feed, store_pat
     queries.append(start_window_store(spark, read_topic(spark, topic_source, fmt, options), feed,
                                       store_path, checkpoint_path, trigger=trigger))
     return queries
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the window state rejected as too late, over the query's recent progress.
+
+    Late contributions are dropped without a side output; this count, from
+    the state operators' progress, is how a job reports them.  Ticks of one
+    window are merged map-side first, so it counts late (window, key) rows
+    per task rather than ticks.
+    """
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total
