@@ -33,8 +33,6 @@ from tickwise.session import materialize
 
 ASSET_BOARD_ROWS = 300
 HISTORY_LENGTH = 10
-
-
 SECONDS_PER_DAY = 86_400
 
 
