@@ -221,3 +221,13 @@ def test_store_read_keeps_batch_id_wide(spark, small_dir, scratch_dir):
     back = topics.backfill_windows(spark, tables.asset_messages(spark, small_dir), ASSETS, scratch_dir)
     assert dict(back.dtypes)["batch_id"] == "bigint"
     assert dict(read_store(spark, scratch_dir, ASSETS.window_store_schema).dtypes)["batch_id"] == "bigint"
+
+
+def test_windows_from_the_tick_table_equal_windows_from_the_topic(spark, small_dir, scratch_dir):
+    ticks = topics.write_tick_table(tables.asset_messages(spark, small_dir), ASSETS, f"{scratch_dir}/ticks")
+    assert ticks.count() == tables.asset_messages(spark, small_dir).count()
+    from_table = window_aggregate(ticks.drop("hour"), ASSETS)
+    from_topic = topics.asset_windows(spark, small_dir)
+    assert from_table.exceptAll(from_topic).isEmpty() and from_topic.exceptAll(from_table).isEmpty()
+    one_hour = ticks.filter(F.col("hour") == ticks.agg(F.min("hour")).first()[0])
+    assert "PartitionFilters: [isnotnull(hour" in one_hour._jdf.queryExecution().executedPlan().toString()

@@ -52,3 +52,8 @@ def test_replay_limits_each_second_before_the_shuffle(spark, small_dir):
     plan = _plan(job("asset_board_replay")(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_window_aggregate_combines_map_side(spark, small_dir):
+    plan = _plan(topics.asset_windows(spark, small_dir))
+    assert "partial_min_by" in plan and "partial_avg" in plan

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
+from tickwise.functions.times import hour_of
 from tickwise.operators import audits, decode
 from tickwise.operators import windows as win
 from tickwise.operators.windows import closed_windows, window_aggregate
@@ -148,3 +149,25 @@ def exchange_window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange store rebuilt from the whole exchange topic."""
     return backfill_windows(spark, tables.exchange_messages(spark, data_dir), EXCHANGES,
                             run_folder(spark, "exchange-store-backfill"))
+
+
+TICK_TABLE_PARTITION = "hour"
+
+
+def write_tick_table(messages: DataFrame, feed: Feed, path: str) -> DataFrame:
+    """Decode a topic once into a typed Parquet table partitioned by UTC hour.
+
+    JSON parsing is the costliest step of every topic report; reports,
+    windows and backfills over a large retained topic can read this table's
+    columns (with hour pruning) instead of parsing payloads again.  Returns
+    the written table.
+    """
+    ticks = decode.decode_messages(messages, feed).withColumn(TICK_TABLE_PARTITION, hour_of(F.col("timestamp")))
+    ticks.write.partitionBy(TICK_TABLE_PARTITION).parquet(path)
+    schema = ticks.schema
+    return messages.sparkSession.read.schema(schema).parquet(path)
+
+
+def asset_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset topic decoded once into an hour-partitioned tick table."""
+    return write_tick_table(tables.asset_messages(spark, data_dir), ASSETS, run_folder(spark, "asset-ticks"))
