@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import ASSETS, EXCHANGES
 from tickwise.functions.times import id_insert_second
 from tickwise.operators import boards, history, panels, pricing
+from tickwise.plans.stores import EXCHANGE_BOARD_ROWS
 from tickwise.session import materialize, run_folder
 from tickwise.sources import tables
 
@@ -148,8 +149,8 @@ def refresh_dashboard(spark: SparkSession, asset_store: DataFrame, exchange_stor
     Each board is computed once and written to the workspace, and the eight
     datasets are derived from those copies and the history table.
     """
-    ex_board = materialize(boards.board(exchange_store, EXCHANGES, 200), "exchange-board")
-    as_board = materialize(boards.board(asset_store, ASSETS, 300), "asset-board")
+    ex_board = materialize(boards.board(exchange_store, EXCHANGES, EXCHANGE_BOARD_ROWS), "exchange-board")
+    as_board = materialize(boards.board(asset_store, ASSETS, history.ASSET_BOARD_ROWS), "asset-board")
     filled = panels.fill_board(ex_board)
     stamp = F.lit(refreshed_at).cast("timestamp")
     stamped = pricing.screen_and_rescale(as_board).select(

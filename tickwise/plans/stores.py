@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.operators import audits, boards, panels, pricing
+from tickwise.operators.history import ASSET_BOARD_ROWS
 from tickwise.session import run_folder
 from tickwise.sources import tables
 from tickwise.sources.store import read_latest_version, write_next_version
 
-ASSET_BOARD_ROWS = 300
 ADHOC_BOARD_ROWS = 200
 EXCHANGE_BOARD_ROWS = 200
 RANK_CENSUS_ROWS = 73

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.sources.tables import path_exists
+from tickwise.sources.tables import file_system, path_exists
 
 BACKFILL_BATCH_ID = -1
 
@@ -56,19 +56,13 @@ def store_has_rows(spark: SparkSession, path: str) -> bool:
     return not spark.read.parquet(path).isEmpty()
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
 def _versions(spark: SparkSession, path: str, complete_only: bool) -> list[int]:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     jvm = spark.sparkContext._jvm
