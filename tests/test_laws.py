@@ -231,3 +231,19 @@ def test_windows_from_the_tick_table_equal_windows_from_the_topic(spark, small_d
     assert from_table.exceptAll(from_topic).isEmpty() and from_topic.exceptAll(from_table).isEmpty()
     one_hour = ticks.filter(F.col("hour") == ticks.agg(F.min("hour")).first()[0])
     assert "PartitionFilters: [isnotnull(hour" in one_hour._jdf.queryExecution().executedPlan().toString()
+
+
+def test_published_topic_feeds_the_window_stream(spark, small_dir, scratch_dir):
+    from tickwise.operators.windows import closed_windows
+    from tickwise.plans import streams
+    log = tables.poll_log(spark, small_dir)
+    producer.publish_responses(spark, log, f"{scratch_dir}/topics")
+    store = streams.run_window_store(spark, f"{scratch_dir}/topics/route=assets", ASSETS,
+                                     f"{scratch_dir}/store", f"{scratch_dir}/cp")
+    ticks = producer.response_ticks(log, ASSETS)
+    windows = window_aggregate(ticks, ASSETS, order_cols=("timestamp", "poll_id", "pos"))
+    published = spark.read.parquet(f"{scratch_dir}/topics/route=assets")
+    want = closed_windows(windows, published)
+    got = store.select(*want.columns)
+    assert got.count() > 0
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
