@@ -148,3 +148,15 @@ def test_feed_job_runs_preview_and_store_together(spark, small_dir, scratch_dir)
     assert len(queries) == 2 and sum(seen) == topics.asset_windows(spark, small_dir).count()
     stored = read_store(spark, f"{scratch_dir}/store", ASSETS.window_store_schema)
     assert stored.count() == topics.closed_asset_windows(spark, small_dir).count()
+
+
+def test_streamed_store_feeds_the_boards(spark, small_dir, scratch_dir):
+    from tickwise.operators import boards
+    stored = streams.run_window_store(spark, f"{small_dir}/asset_messages.parquet", ASSETS,
+                                      f"{scratch_dir}/store", f"{scratch_dir}/cp", max_files_per_trigger=1)
+    as_store = read_store(spark, f"{scratch_dir}/store", ASSETS.store_schema)
+    assert as_store.count() == stored.count()
+    assert as_store.select("_id").distinct().count() == as_store.count()
+    assert as_store.filter(~F.col("_id").rlike("^[0-9a-f]{24}$")).isEmpty()
+    board = boards.board(as_store, ASSETS, 300)
+    assert 0 < board.count() <= 300

@@ -8,7 +8,9 @@ are written as numbered versions; a reader takes the newest complete one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,17 +19,31 @@ from tickwise.sources.tables import file_system, path_exists
 BACKFILL_BATCH_ID = -1
 
 
+def document_ids(insert_second: int) -> Column:
+    """24 lowercase hex digits: the insertion second, then a unique row number.
+
+    Text order of the ids is insertion order, as with a document store's
+    generated ids, so the board and replay operators can read this store.
+    """
+    second = F.lpad(F.lower(F.hex(F.lit(insert_second).cast("bigint"))), 8, "0")
+    counter = F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0")
+    return F.concat(second, counter)
+
+
 def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> None:
     """Replace the rows of micro-batch ``batch_id`` in the store at ``path``.
 
-    For a file store the batch is one partition, written with dynamic
-    partition overwrite.  Another ``fmt`` (such as a document database
-    connector configured through ``options``) is appended to; such a sink
-    must itself make a replayed batch harmless, e.g. by keying documents on
-    (key, window_start, batch_id).
+    Rows get a document id (``_id``) from the write time.  For a file store
+    the batch is one partition, written with dynamic partition overwrite.
+    Another ``fmt`` (such as a document database connector configured
+    through ``options``, which assigns its own ids) is appended to; such a
+    sink must itself make a replayed batch harmless, e.g. by keying
+    documents on (key, window_start, batch_id).
     """
     tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if fmt == "parquet":
+        tagged = tagged.withColumn("_id", document_ids(int(time.time())))
     if fmt != "parquet":
         tagged.write.format(fmt).options(**(options or {})).mode("append").save()
         return
