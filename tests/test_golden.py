@@ -249,3 +249,21 @@ def test_without_window_drops_only_the_bounds(spark, small_dir):
     from tickwise.plans import topics
     w = topics.asset_windows(spark, small_dir)
     assert without_window(w).columns == [c for c in w.columns if c not in ("window_start", "window_end")]
+
+
+def test_decode_checks_json_types_the_reader_would_let_through(spark):
+    # Payloads made up for the test: a number in a text field, a quoted NaN,
+    # trailing text after the object, and a genuine text that starts with a digit.
+    payloads = [
+        b'{"id": 5, "symbol": "S", "priceUsd": 1.5}',
+        b'{"id": "q", "priceUsd": "NaN", "vwap24Hr": NaN}',
+        b'{"id": "t", "priceUsd": 2.0} trailing',
+        b'{"id": "1inch", "name": {"x": 1}, "symbol": true, "priceUsd": 3.0}\n',
+    ]
+    got = {r["offset"]: r for r in decode.decode_messages(_messages(spark, payloads), ASSETS).collect()}
+    assert (got[0]["id"], got[0]["symbol"], got[0]["priceUsd"]) == (None, "S", 1.5)
+    assert got[1]["priceUsd"] is None and got[1]["vwap24Hr"] != got[1]["vwap24Hr"]
+    assert all(got[2][f.name] is None for f in ASSETS.record.fields)
+    assert (got[3]["id"], got[3]["name"], got[3]["symbol"], got[3]["priceUsd"]) == ("1inch", None, None, 3.0)
+    reasons = {r["offset"]: r["reason"] for r in decode.classify_messages(_messages(spark, payloads), ASSETS).collect()}
+    assert reasons == {0: "no_key", 1: None, 2: "malformed", 3: None}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.payloads import decode_record
 from tickwise.functions.schemas import ASSETS, EXCHANGES
 from tickwise.operators import decode
 from tickwise.operators.prefix import running_max_before, running_sums
@@ -39,7 +40,7 @@ def test_encode_then_decode_returns_the_record(spark, data_dir, feed):
     encoded = encode_job(spark, data_dir)
     decoded = decode.decode_messages(_as_messages(encoded).drop("poll_id"), feed)
     back = _as_messages(encoded).select("poll_id", F.col("offset").cast("int").alias("pos"),
-                                        decode.decode_record(F.col("value").cast("string"), feed).alias("r"))
+                                        decode_record(F.col("value").cast("string"), feed).alias("r"))
     narrowed = typed.select("poll_id", "pos", *[
         (F.when(F.col(f.name).between(-32768, 32767), F.col(f.name)).cast("smallint") if f.name in feed.int_fields
          else F.col(f.name)).alias(f.name) for f in feed.record.fields])
@@ -57,7 +58,7 @@ def test_ingest_publishes_each_record_once(spark, data_dir, scratch_dir):
     assert again.count() == len(records)
     assert again.select("poll_id", "feed", "pos").distinct().count() == len(records)
     assets = again.filter(F.col("feed") != "exchanges")
-    decoded = assets.select("poll_id", "pos", decode.decode_record(F.col("value").cast("string"), ASSETS)["id"].alias("id"))
+    decoded = assets.select("poll_id", "pos", decode_record(F.col("value").cast("string"), ASSETS)["id"].alias("id"))
     want = {(r["poll_id"], r["pos"]): (r["record"] or {}).get("id") for r in records if r["feed"] != "exchanges"}
     assert {(r["poll_id"], r["pos"]): r["id"] for r in decoded.collect()} == want
 

@@ -21,14 +21,49 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Text Spark's JSON reader gives a string column for a number, literal,
+# array or object member; only such values need their JSON type checked.
+NOT_A_STRING_LOOK = r"^(-?[0-9].*|true|false|[\[{].*)$"
+
+
+def ends_as_object(text: Column) -> Column:
+    """True when nothing but white space follows the payload's closing brace."""
+    return text.rlike(r"\}\s*$")
+
+
+def checked_fields(parsed: Column, text: Column, feed: Feed) -> list[Column]:
+    """The feed's fields from a ``from_json`` result, with the decoding rules applied.
+
+    A payload that is not one complete JSON object gives null in every
+    field.  Spark's JSON reader would keep a number's text in a text field
+    and read a quoted "NaN" as NaN; both are checked against the payload,
+    lazily, only for values that look that way.
+    """
+    complete = ends_as_object(text)
+    fields = []
+    for field in feed.record.fields:
+        value = parsed.getField(field.name)
+        if field.name in feed.text_fields:
+            ok = ~value.rlike(NOT_A_STRING_LOOK) | written_as_string(text, field.name)
+        elif field.name in feed.double_fields:
+            special = F.isnan(value) | (F.abs(value) == float("inf"))
+            ok = ~special | ~written_as_string(text, field.name)
+        else:
+            ok = F.lit(True)
+        fields.append(F.when(complete & ok, value).alias(field.name))
+    return fields
+
+
 def decode_record(text: Column, feed: Feed) -> Column:
     """Parse a payload into the feed's typed record struct, permissively.
 
     A member that is absent, null, of the wrong JSON type or out of range
-    for its column is null; the other members are untouched.  A payload that
-    is not a JSON object yields null in every field.
+    for its column is null; the other members are untouched.  Suited to
+    reading one or two fields (Spark then parses only those); to decode
+    whole records, parse once and use :func:`checked_fields`, as
+    ``operators.decode.decode_messages`` does.
     """
-    return F.from_json(text, feed.record)
+    return F.struct(*checked_fields(F.from_json(text, feed.record), text, feed))
 
 
 def member_map(text: Column) -> Column:
@@ -36,7 +71,7 @@ def member_map(text: Column) -> Column:
 
     NaN and infinity tokens are accepted, as the feed writes them.
     """
-    return F.from_json(text, MEMBER_MAP)
+    return F.when(ends_as_object(text), F.from_json(text, MEMBER_MAP))
 
 
 def written_as_string(text: Column, member: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.payloads import decode_record, member_map, payload_text, written_as_string
+from tickwise.functions.payloads import checked_fields, member_map, payload_text, written_as_string
 from tickwise.functions.schemas import Feed
 
 
@@ -18,16 +18,19 @@ def message_text(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame, feed: Feed) -> DataFrame:
-    """One tick per message: position, record time and the typed record fields.
+def decode_messages(messages: DataFrame, feed: Feed, keep: tuple[str, ...] = ("partition", "offset", "timestamp")
+                    ) -> DataFrame:
+    """One tick per message: the ``keep`` columns and the typed record fields.
 
     Decoding is permissive: nothing is dropped, a bad field is null, and a
-    payload that is not a JSON object gives null in every field.
+    payload that is not one JSON object gives null in every field.  The
+    payload is parsed once, in its own projection, and the field checks read
+    that result.
     """
-    rec = decode_record(F.col("value").cast("string"), feed).alias("r")
-    return messages.select("partition", "offset", "timestamp", rec).select(
-        "partition", "offset", "timestamp", *[F.col(f"r.{f.name}") for f in feed.record.fields]
-    )
+    text = F.col("_text")
+    staged = messages.select(*keep, F.col("value").cast("string").alias("_text"))
+    parsed = staged.withColumn("_parsed", F.from_json(text, feed.record))
+    return parsed.select(*keep, *checked_fields(F.col("_parsed"), text, feed))
 
 
 def classify_messages(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -51,11 +54,11 @@ def decode_null_profile(messages: DataFrame, feed: Feed) -> DataFrame:
     """Per topic and declared field: well-formed messages and how many decode to null."""
     text = F.col("value").cast("string")
     well_formed = messages.filter(member_map(text).isNotNull())
-    decoded = well_formed.select("topic", decode_record(text, feed).alias("r"))
+    decoded = decode_messages(well_formed, feed, keep=("topic",))
     names = [f.name for f in feed.record.fields]
     counts = decoded.groupBy("topic").agg(
         F.count("*").alias("rows"),
-        *[F.count_if(F.col(f"r.{n}").isNull()).alias(n) for n in names],
+        *[F.count_if(F.col(n).isNull()).alias(n) for n in names],
     )
     return counts.unpivot(["topic", "rows"], names, "field", "null_rows").select(
         "topic", "field", "rows", F.col("null_rows").cast("bigint").alias("null_rows")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.payloads import decode_record
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.functions.times import hour_of
 from tickwise.operators import audits, decode
@@ -98,7 +99,8 @@ def exchange_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_assets_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and approximate distinct asset ids per hour."""
-    ticks = decode.decode_messages(tables.asset_messages(spark, data_dir), ASSETS)
+    messages = tables.asset_messages(spark, data_dir)
+    ticks = messages.select("timestamp", decode_record(F.col("value").cast("string"), ASSETS).getField("id").alias("id"))
     return audits.distinct_keys_per_hour(ticks, ASSETS)
 
 
