@@ -155,6 +155,7 @@ def test_unpack_and_health_golden(spark):
         (1, "exchanges", 200, json.dumps({"data": []})),
         (2, "assets", 429, '{"error": "slow down"}'), (2, "exchanges", None, None),
         (3, "assets", 200, '{"data": [1, {"id": "z"}]}'), (3, "exchanges", 200, '{"data": "nope"}'),
+        (4, "assets", 200, '{"data": [{"id": "y"}]} and more'),
     ])
     recs = ingest.unpack_responses(log).collect()
     assert sorted((r["poll_id"], r["pos"]) for r in recs) == [(1, 0), (1, 1), (3, 0), (3, 1)]
@@ -164,12 +165,12 @@ def test_unpack_and_health_golden(spark):
     assert (typed["a"]["rank"], typed["a"]["priceUsd"], typed["a"]["maxSupply"]) == (1, 2.5, None)
     assert (typed["b"]["rank"], typed["b"]["priceUsd"]) == (None, None)
     totals = health.poll_health_totals(log).first()
-    assert (totals["rounds"], totals["exchange_successes"], totals["asset_successes"]) == (3, 1, 2)
+    assert (totals["rounds"], totals["exchange_successes"], totals["asset_successes"]) == (4, 1, 2)
     outcomes = {(r["feed"], r["outcome"]): (r["responses"], r["records"])
                 for r in health.response_status_summary(log).collect()}
     assert outcomes == {("assets", "accepted"): (2, 4), ("exchanges", "accepted"): (1, 0),
                         ("assets", "http_429"): (1, 0), ("exchanges", "connection_error"): (1, 0),
-                        ("exchanges", "bad_body"): (1, 0)}
+                        ("exchanges", "bad_body"): (1, 0), ("assets", "bad_body"): (1, 0)}
 
 
 def test_route_treats_other_feeds_as_assets(spark):

@@ -92,7 +92,7 @@ def data_records(body: Column) -> Column:
         F.from_json(body, "data array<string>").getField("data"),
         lambda e: F.from_json(e, MEMBER_MAP),
     )
-    return F.coalesce(fast, slow)
+    return F.when(ends_as_object(body), F.coalesce(fast, slow))
 
 
 def encode_record(fields: list[Column]) -> Column:
