@@ -140,20 +140,21 @@ def latest_slice(history: DataFrame, mode: str = "positional") -> DataFrame:
 
     ``positional``: the last U history rows in reverse, U being the number of
     distinct labels; empty when U equals the row count, as the dashboard
-    did.  ``snapshot``: exactly the newest snapshot's rows.  The history is
-    bounded (refreshes kept times board rows), so one ordered window is safe.
+    did.  ``snapshot``: exactly the newest snapshot's rows.  U and the row
+    count are read as two scalars; the slice itself is a distributed top-U,
+    and only those U rows are numbered in one window.
     """
+    newest_first = history_order(descending=True)
     if mode == "snapshot":
-        snap = latest_snapshot(history)
-        w = Window.orderBy(*history_order(descending=True))
-        return snap.select(F.row_number().over(w).alias("pos"), *history.columns)
-    if mode != "positional":
+        picked = latest_snapshot(history)
+    elif mode == "positional":
+        counts = history.agg(F.count("*").alias("rows"), label_count(history).scalar().alias("labels")).first()
+        if counts["labels"] >= counts["rows"]:
+            return history.limit(0).select(F.lit(0).alias("pos"), *history.columns)
+        picked = history.orderBy(*newest_first).limit(int(counts["labels"]))
+    else:
         raise ValueError("mode must be 'positional' or 'snapshot'")
-    labels = label_count(history).scalar()
-    rows = history.select(F.count("*")).scalar()
-    w = Window.orderBy(*history_order(descending=True))
-    ranked = history.select(F.row_number().over(w).alias("pos"), *history.columns)
-    return ranked.filter((F.col("pos") <= labels) & (labels < rows))
+    return picked.select(F.row_number().over(Window.orderBy(*newest_first)).alias("pos"), *history.columns)
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
