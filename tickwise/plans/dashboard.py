@@ -126,9 +126,6 @@ def market_cap_share_by_snapshot(spark: SparkSession, data_dir: str) -> DataFram
     return panels.market_cap_share_by_snapshot(asset_board_replay(spark, data_dir))
 
 
-PANEL_COLUMNS = "panel string, pos int, label string, snapshot_ts timestamp, value double, share_pct double"
-
-
 def _long(df: DataFrame, panel: str, label: str, value: str, pos: str | None = None,
           ts: str | None = None, share: str | None = None) -> DataFrame:
     return df.select(
