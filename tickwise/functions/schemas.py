@@ -145,7 +145,5 @@ EXCHANGES = Feed(
     board=("exchangeId", "name", "percentTotalVolume", "rank", "tradingPairs", "volumeUsd"),
 )
 
-FEEDS = {ASSETS.name: ASSETS, EXCHANGES.name: EXCHANGES}
-
 ASSET_STORE_SCHEMA = ASSETS.store_schema
 EXCHANGE_STORE_SCHEMA = EXCHANGES.store_schema
