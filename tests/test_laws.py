@@ -248,3 +248,16 @@ def test_published_topic_feeds_the_window_stream(spark, small_dir, scratch_dir):
     got = store.select(*want.columns)
     assert got.count() > 0
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize("feed", [ASSETS, EXCHANGES], ids=["assets", "exchanges"])
+def test_incremental_upserts_equal_one_compaction(spark, data_dir, scratch_dir, feed):
+    store = tables.store(spark, data_dir, feed.name)
+    ids = sorted(r["_id"] for r in store.select("_id").collect())
+    cut = ids[len(ids) // 2]
+    stores.upsert_compacted(spark, store.filter(F.col("_id") < cut), feed, f"{scratch_dir}/inc")
+    stores.upsert_compacted(spark, store.filter(F.col("_id") >= cut), feed, f"{scratch_dir}/inc")
+    incremental = stores.upsert_compacted(spark, store.filter(F.col("_id") >= cut), feed, f"{scratch_dir}/inc")
+    whole = stores.upsert_compacted(spark, store, feed, f"{scratch_dir}/whole")
+    assert incremental.count() == whole.count()
+    assert incremental.exceptAll(whole).isEmpty() and whole.exceptAll(incremental).isEmpty()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.operators import audits, boards, panels, pricing
-from tickwise.operators.history import ASSET_BOARD_ROWS
+from tickwise.operators.history import ASSET_BOARD_ROWS, SECONDS_PER_DAY
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.sources.store import read_latest_version, write_next_version
+from tickwise.sources.store import day_dir, read_days, write_days
 
 ADHOC_BOARD_ROWS = 200
 EXCHANGE_BOARD_ROWS = 200
@@ -60,21 +60,29 @@ def exchange_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_compacted(spark: SparkSession, incoming: DataFrame, feed: Feed, table_path: str) -> DataFrame:
     """Merge store rows into the compacted table at ``table_path``.
 
-    The current version and the incoming rows are compacted together and
-    written as the next version.  When the result holds exactly the same
-    rows as the current version nothing is written, so a rerun leaves the
-    table unchanged.  Returns the table's current contents.
+    The table is kept as numbered versions partitioned by the day of
+    ``window_start``; a reader takes each day's newest version.  An upsert
+    reads only the days its rows touch, compacts them with the incoming rows
+    and writes those days as a new version, so its cost follows the
+    increment, not the table.  When the touched days would come out with
+    exactly the rows they already hold nothing is written, so a rerun leaves
+    the table unchanged.  Nothing is overwritten or deleted.  Returns the
+    table's current contents.
     """
     schema = feed.store_schema
-    current = read_latest_version(spark, table_path, schema)
+    day = F.floor(F.unix_seconds("window_start") / SECONDS_PER_DAY).cast("bigint")
+    touched = {day_dir(r[0]) for r in incoming.select(day.alias("day")).distinct().collect()}
+    if not touched:
+        return read_days(spark, table_path, schema) or spark.createDataFrame([], schema)
+    current = read_days(spark, table_path, schema, touched)
     merged = boards.compact(incoming if current is None else current.unionByName(incoming), feed)
     if current is not None:
         a = merged.select("_id").withColumn("_new", F.lit(True))
         b = current.select("_id").withColumn("_old", F.lit(True))
         if a.join(b, "_id", "full_outer").filter(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty():
-            return current
-    write_next_version(merged, spark, table_path)
-    return read_latest_version(spark, table_path, schema)
+            return read_days(spark, table_path, schema)
+    write_days(merged.withColumn("day", day), spark, table_path)
+    return read_days(spark, table_path, schema)
 
 
 def asset_store_compact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,20 +101,39 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/version={version:08d}"
 
 
-def read_latest_version(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    versions = complete_versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(version_path(path, versions[-1]))
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_next_version(df: DataFrame, spark: SparkSession, path: str) -> str:
-    """Write ``df`` as a new version of the table; older versions stay readable.
+def day_dir(day: int | None) -> str:
+    """Folder name of one day partition (``day`` is days since the epoch)."""
+    return f"day={NULL_PARTITION if day is None else day}"
 
-    The number follows every version folder present, including one left
-    incomplete by a failed write, so no existing folder is ever replaced.
-    """
+
+def latest_day_versions(spark: SparkSession, path: str) -> dict[str, int]:
+    """For each day folder present in a complete version, the newest such version."""
+    latest: dict[str, int] = {}
+    for version in complete_versions(spark, path):
+        fs, hpath = file_system(spark, version_path(path, version))
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("day="):
+                latest[name] = version
+    return latest
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType,
+              days: set[str] | None = None) -> DataFrame | None:
+    """Rows of the newest version of each day folder (only ``days`` if given)."""
+    latest = latest_day_versions(spark, path)
+    paths = [f"{version_path(path, v)}/{d}" for d, v in sorted(latest.items()) if days is None or d in days]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def write_days(df: DataFrame, spark: SparkSession, path: str, day_col: str = "day") -> str:
+    """Write ``df`` as a new version holding only the day folders it has rows for."""
     versions = _versions(spark, path, complete_only=False)
     target = version_path(path, (versions[-1] + 1) if versions else 1)
-    df.write.parquet(target)
+    df.write.partitionBy(day_col).parquet(target)
     return target
