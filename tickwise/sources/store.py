@@ -3,7 +3,9 @@
 Stores are Parquet folders partitioned by ``batch_id``.  A micro-batch is
 written with dynamic partition overwrite, so replaying a batch after a
 failure replaces its rows instead of adding them again.  Compacted tables
-are written as numbered versions; a reader takes the newest complete one.
+are written as numbered versions partitioned by window day; a reader takes
+each day's newest complete version, so an upsert rewrites only the days it
+touches and nothing is overwritten.
 """
 
 from __future__ import annotations
