@@ -20,7 +20,7 @@ def _outcomes(poll_log: DataFrame) -> DataFrame:
     cols = poll_log.select("poll_id", "feed", "started_at", "finished_at", "status", "body")
     slim = classify_responses(cols).select(
         "poll_id", "feed", "started_at", "finished_at", "status", "outcome",
-        F.coalesce(F.size("records"), F.lit(0)).alias("n_records"))
+        F.when(F.col("records").isNotNull(), F.size("records")).otherwise(F.lit(0)).alias("n_records"))
     return distinct_responses(slim)
 
 
