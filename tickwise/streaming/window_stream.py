@@ -7,6 +7,9 @@ with dynamic partition overwrite, so a batch replayed after a failure
 replaces its own rows.  The checkpoint keeps offsets and window state; a
 restart resumes from it.  A fresh checkpoint next to a non-empty store is
 refused, because batch ids would restart at 0 and overwrite old batches.
+Stored rows get document ids, so the board and replay operators read the
+store directly; window state lives in RocksDB unless the session chose
+another state store.
 """
 
 from __future__ import annotations
@@ -52,6 +55,8 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, source):
+        # A file stream source lists a folder or a glob; a single file is
+        # turned into a glob that matches only itself.
         source = source[:-1] + "[" + source[-1] + "]"
     return reader.schema(MESSAGE_SCHEMA).format(fmt).load(source)
 
