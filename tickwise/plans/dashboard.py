@@ -61,6 +61,13 @@ def asset_board_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.asset_board_replay(tables.asset_store(spark, data_dir), tables.refresh_log(spark, data_dir))
 
 
+def exchange_board_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange board (newest 200 rows) as the store stood at every logged refresh."""
+    boards_at = history.board_replay(tables.exchange_store(spark, data_dir), tables.refresh_log(spark, data_dir),
+                                     EXCHANGES, EXCHANGE_BOARD_ROWS)
+    return boards_at.select("refresh_id", F.col("refreshed_at").alias("snapshot_ts"), *EXCHANGES.board)
+
+
 def build_history(spark: SparkSession, store: DataFrame, refresh_log: DataFrame, history_dir: str,
                   keep: int = history.HISTORY_LENGTH) -> DataFrame:
     """Replay the last ``keep`` refreshes into the history table and read it."""
