@@ -34,3 +34,21 @@ def refresh_length(df: DataFrame) -> DataFrame:
     if "n_chars" not in df.columns:
         return df
     return df.withColumn("n_chars", F.char_length("text").cast(df.schema["n_chars"].dataType))
+
+
+def span_report(found: DataFrame, name: str, base: list[str]) -> DataFrame:
+    """One row per document for the column ``name`` of spans in order (kind, start, end).
+
+    Columns: ``doc_id``, the number of spans of each kind in ``base``, a digest of
+    those spans (``base_sha256``), and all spans as text.
+    """
+    def text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(name, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, base),
+        F.sha2(text(F.filter(name, lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        text(F.col(name)).alias("spans"))
