@@ -34,9 +34,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     """
     w, n = F.col("words"), F.col("n")
     sizes = F.array_distinct(F.array(F.floor(n / 2), F.floor((n - 1) / 2)).cast("array<int>"))
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .select("doc_id", "pos", corpus.words("line").alias("words"))
-            .withColumn("n", F.size("words")).where(n >= MIN_WORDS)
+    return (docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), corpus.words)).alias("pos", "words"))
+            .where(F.size("words") >= MIN_WORDS).withColumn("n", F.size("words"))
             .select("doc_id", "pos", "n", F.xxhash64("words").alias("hash"),
                     F.transform(sizes, lambda m: F.xxhash64(m, F.slice(w, F.lit(1), m))).alias("heads"),
                     F.transform(sizes, lambda m: F.xxhash64(F.lit("tail"), m, F.slice(w, n - m + 1, m))).alias("tails")))
@@ -91,10 +90,10 @@ def _near_repeats(docs: DataFrame, first: DataFrame) -> DataFrame:
     pairs = F.when(n >= LONG, F.aggregate(
         F.transform(F.sequence(F.lit(0), n), lambda i: pair(i - 1, i)), F.lit(0).cast("bigint"), lambda x, y: x.bitwiseXOR(y)))
     whole = F.when(n >= LONG, F.xxhash64(n, "pairs")), F.when(n <= LONG, F.xxhash64(n, w))
-    keys = lines.withColumn("pairs", pairs).select("doc_id", "pos", F.explode(F.concat(
+    keys = materialize(lines.withColumn("pairs", pairs).select("doc_id", "pos", F.explode(F.concat(
         F.transform(F.array_compact(F.array(*whole)), lambda key: F.struct(F.lit(-1).alias("i"), key.alias("key"))),
         F.transform(F.sequence(begin, end), lambda i: F.struct(i.alias("i"), less(i).alias("key"))))).alias("x")
-    ).select("doc_id", "pos", "x.i", "x.key")
+    ).select("doc_id", "pos", "x.i", "x.key"), "line-keys")
 
     me, place = F.struct("doc_id", "pos"), F.col("i")
     same_key = Window.partitionBy("key")
@@ -134,19 +133,20 @@ def with_repeats(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.join(find_repeats(docs).withColumnRenamed("repeats", name), "doc_id", "left"), name
 
 
-def remaining(text: Column | str, repeats: Column | str) -> Column:
-    """``text`` without the lines numbered in ``repeats``; unchanged where that is null."""
-    lines = F.split(text, "\n")
+def cut_repeats(found: DataFrame, repeats: str) -> DataFrame:
+    """``found`` with the lines numbered in the column ``repeats`` taken out of ``text``."""
+    lines = corpus.free_name(found, "_lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), repeats)
-    return F.when(F.col(repeats).isNull(), F.col(text)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    return found.withColumn(lines, F.when(F.col(repeats).isNotNull(), F.split("text", "\n"))).withColumn(
+        "text", F.when(F.col(repeats).isNull(), F.col("text")).otherwise(
+            F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))).drop(lines)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, and without the documents that had nothing else."""
     found, name = with_repeats(docs)
-    left = found.withColumn("text", remaining("text", name))
-    left = left.where(F.col(name).isNull() | (F.size(corpus.words("text")) > 0))
+    left = cut_repeats(found, name)
+    left = left.where(F.col(name).isNull() | F.col("text").rlike("[^ \\t-\\r]"))
     return corpus.refresh_length(left.select(*docs.columns))
 
 
@@ -154,5 +154,5 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one, and the numbers of those lines."""
     docs = corpus.read(spark, data_dir, "documents").select("doc_id", "text")
     found, name = with_repeats(docs)
-    return found.select("doc_id", F.coalesce(F.size(name), F.lit(0)).cast("long").alias("n_repeats"), name,
-                        remaining("text", name).alias("text"))
+    return cut_repeats(found, name).select(
+        "doc_id", F.coalesce(F.size(name), F.lit(0)).cast("long").alias("n_repeats"), name, "text")
