@@ -1,7 +1,7 @@
 """Finding license texts and notices in documents.
 
 The templates' word windows are winnowed: of every few neighbouring windows the one
-with the smallest hash enters an inverted index.  A document's windows are looked up
+with the smallest hash enters an inverted index (of short notices, all).  A document's windows are looked up
 there, and where several lie about as far apart as in a template, a banded alignment
 of the template with that part of the document tells how much of it is there and
 where.  Changed names, dates and lost words cost coverage, not the match.
@@ -72,8 +72,8 @@ class Index:
         for name, tokens in self.texts.items():
             windows = self.windows(np.array(tokens, np.int64)).tolist()
             order = [zlib.crc32(str(w).encode()) for w in windows]
-            chosen = {min(range(k, min(k + NEIGHBOURS, len(order))), key=order.__getitem__)
-                      for k in range(max(1, len(order) - NEIGHBOURS + 1)) if order}
+            near = NEIGHBOURS if len(order) > 4 * NEIGHBOURS else 1
+            chosen = {min(range(k, k + near), key=order.__getitem__) for k in range(len(order) - near + 1)}
             for at in chosen:
                 self.places[windows[at]].append((name, at))
             self.least[name] = max(1, len(chosen) // 10)
