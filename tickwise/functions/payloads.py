@@ -31,6 +31,16 @@ def ends_as_object(text: Column) -> Column:
     return text.rlike(r"\}\s*$")
 
 
+def is_one_object(text: Column) -> Column:
+    """True when the payload is one complete JSON object and nothing else.
+
+    A flat record has one closing brace.  Only where there are more, text may follow
+    the object, and the payload is parsed as the content of an array to count.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return ends_as_object(text) & F.when(text.rlike(r"(?s)\}.*\}"), F.coalesce(F.size(listed) == 1, F.lit(False))).otherwise(True)
+
+
 def checked_fields(parsed: Column, text: Column, feed: Feed) -> list[Column]:
     """The feed's fields from a ``from_json`` result, with the decoding rules applied.
 
@@ -39,7 +49,7 @@ def checked_fields(parsed: Column, text: Column, feed: Feed) -> list[Column]:
     and read a quoted "NaN" as NaN; both are checked against the payload,
     lazily, only for values that look that way.
     """
-    complete = ends_as_object(text)
+    complete = is_one_object(text)
     fields = []
     for field in feed.record.fields:
         value = parsed.getField(field.name)

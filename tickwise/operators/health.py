@@ -29,8 +29,8 @@ def round_summaries(poll_log: DataFrame) -> DataFrame:
     ok = F.col("outcome") == ACCEPTED
     return _outcomes(poll_log).groupBy("poll_id").agg(
         seconds_between(F.min("started_at"), F.max("finished_at")).alias("elapsed_seconds"),
-        F.bool_or((F.col("feed") == EXCHANGES.name) & ok).alias("exchanges_ok"),
-        F.bool_or((F.col("feed") == ASSETS.name) & ok).alias("assets_ok"),
+        F.bool_or(F.col("feed").eqNullSafe(EXCHANGES.name) & ok).alias("exchanges_ok"),
+        F.bool_or(F.col("feed").eqNullSafe(ASSETS.name) & ok).alias("assets_ok"),
     )
 
 

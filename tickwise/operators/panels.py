@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MIN_SHARE_PERCENT = 1
 TOP_RANK = 20
 
 
 def fill_board(board: DataFrame) -> DataFrame:
-    """Replace nulls with 0 in number columns and with "0" in text columns."""
-    return board.fillna(0).fillna("0")
+    """Replace nulls with 0 in number columns and with "0" in text columns; NaN stays."""
+    zero = F.lit("0")
+    return board.select(*(
+        F.coalesce(f.name, zero.cast(f.dataType)).alias(f.name) if isinstance(f.dataType, (T.NumericType, T.StringType))
+        else F.col(f.name) for f in board.schema))
 
 
 def share_of_total(grouped: DataFrame, value: str) -> DataFrame:
@@ -25,7 +29,7 @@ def share_of_total(grouped: DataFrame, value: str) -> DataFrame:
 
 def exchange_market_share(filled: DataFrame) -> DataFrame:
     """Each name's share of volume among exchanges holding at least 1 percent."""
-    kept = filled.filter(F.col("percentTotalVolume") >= MIN_SHARE_PERCENT)
+    kept = filled.filter((F.col("percentTotalVolume") >= MIN_SHARE_PERCENT) & ~F.isnan("percentTotalVolume"))
     grouped = kept.groupBy("name").agg(F.sum("percentTotalVolume").alias("percentTotalVolume"))
     return share_of_total(grouped, "percentTotalVolume")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.streaming.window_stream import read_topic, start_preview, start_window_store
+from tickwise.streaming.window_stream import print_windows, read_topic, start_preview, start_window_store
 
 
 def run_window_store(spark: SparkSession, topic_source: str, feed: Feed, store_path: str,
@@ -47,7 +47,7 @@ def _preview_job(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            batch.show(20, truncate=False)
+            print_windows(batch, batch_id)
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
         finally:
             batch.unpersist()

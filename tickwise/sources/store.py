@@ -21,15 +21,16 @@ from tickwise.sources.tables import file_system, path_exists
 BACKFILL_BATCH_ID = -1
 
 
-def document_ids(insert_second: int) -> Column:
-    """24 lowercase hex digits: the insertion second, then a unique row number.
+def document_ids(insert_second: int, batch_id: int = 0) -> Column:
+    """24 lowercase hex digits: 8 of the insertion second, 4 of the batch, 5 of the task and 7 of its row.
 
     Text order of the ids is insertion order, as with a document store's
     generated ids, so the board and replay operators can read this store.
     """
-    second = F.lpad(F.lower(F.hex(F.lit(insert_second).cast("bigint"))), 8, "0")
-    counter = F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0")
-    return F.concat(second, counter)
+    row = F.monotonically_increasing_id()  # the task above 33 bits of row number
+    parts = ((F.lit(insert_second), 8), (F.lit(batch_id % 65536), 4), (F.shiftright(row, 33), 5),
+             (row.bitwiseAND((1 << 33) - 1), 7))
+    return F.concat(*(F.lpad(F.lower(F.hex(part.cast("bigint"))), digits, "0") for part, digits in parts))
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet",
@@ -45,7 +46,7 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet"
     """
     tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if fmt == "parquet":
-        tagged = tagged.withColumn("_id", document_ids(int(time.time())))
+        tagged = tagged.withColumn("_id", document_ids(int(time.time()), batch_id))
     if fmt != "parquet":
         tagged.write.format(fmt).options(**(options or {})).mode("append").save()
         return

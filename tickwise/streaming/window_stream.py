@@ -97,6 +97,13 @@ def start_window_store(
     return writer.start()
 
 
+def print_windows(batch: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch in full; rows reach the driver one partition at a time."""
+    print(f"Batch {batch_id}: {', '.join(batch.columns)}")
+    for row in batch.toLocalIterator():
+        print(*row, sep=" | ")
+
+
 def start_preview(
     topic: DataFrame,
     feed: Feed,
@@ -115,10 +122,7 @@ def start_preview(
     writer = windows.writeStream.outputMode("update").queryName(f"{feed.name}_window_preview")
     if checkpoint_path:
         writer = writer.option("checkpointLocation", checkpoint_path)
-    if sink is None:
-        writer = writer.format("console").option("truncate", "false")
-    else:
-        writer = writer.foreachBatch(sink)
+    writer = writer.foreachBatch(sink or print_windows)
     writer = writer.trigger(**(trigger or {"processingTime": PREVIEW_TRIGGER}))
     return writer.start()
 
