@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.payloads import decode_record
@@ -163,3 +163,23 @@ def store_gaps(store: DataFrame, feed: Feed, slide_seconds: int = 5) -> DataFram
         "first_window_start", "last_window_start", "stored_windows",
         (expected - F.col("stored_windows")).alias("missing_windows"),
     )
+
+
+def feed_freshness(messages: DataFrame, store: DataFrame, feed_name: str) -> DataFrame:
+    """Per minute, how far the newest stored window lay behind the newest record.
+
+    Both inputs are reduced to one row a minute before the shuffle; the running
+    maximum then goes over minutes, not over messages or stored rows.
+    """
+    def minute_of(ts: Column) -> Column:
+        return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)
+
+    nothing = F.lit(None).cast("timestamp")
+    seen = messages.select(minute_of(F.col("timestamp")).alias("minute"), F.col("timestamp").alias("record"), nothing.alias("end"))
+    stored = store.select(minute_of(id_insert_time(F.col("_id"))).alias("minute"), nothing.alias("record"), F.col("window_end").alias("end"))
+    minutes = seen.unionByName(stored).groupBy("minute").agg(F.max("record").alias("record"), F.max("end").alias("end"))
+    so_far = Window.partitionBy(F.lit(feed_name)).orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    return minutes.select(
+        F.lit(feed_name).alias("feed"), "minute", F.max("record").over(so_far).alias("newest_record"),
+        F.max("end").over(so_far).alias("newest_window_end"),
+    ).withColumn("lag_seconds", seconds_between(F.col("newest_window_end"), F.col("newest_record")))

@@ -111,6 +111,13 @@ def store_write_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(e)
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and minute, seconds from the newest stored window to the newest record on the topic."""
+    a = audits.feed_freshness(tables.asset_messages(spark, data_dir), tables.asset_store(spark, data_dir), ASSETS.name)
+    e = audits.feed_freshness(tables.exchange_messages(spark, data_dir), tables.exchange_store(spark, data_dir), EXCHANGES.name)
+    return a.unionByName(e)
+
+
 def store_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and insertion span per stored batch id, per feed."""
     a = audits.store_batch_sizes(tables.asset_store(spark, data_dir), ASSETS.name)
