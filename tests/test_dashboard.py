@@ -36,7 +36,7 @@ def test_refresh_panels_match_the_jobs(spark, small_dir):
         want = latest.select("pos", F.col("name").alias("label"), F.col(column).alias("value"))
         assert _rows(got, ["pos", "label", "value"]) == _rows(want, ["pos", "label", "value"])
 
-    ex_store = dashboard.visible_at(tables.exchange_store(spark, small_dir), at)
+    ex_store = boards.visible_at(tables.exchange_store(spark, small_dir), at)
     filled = panels.fill_board(boards.board(ex_store, EXCHANGES, 200))
     want_vol = panels.exchange_volume(filled).select(F.col("name").alias("label"), F.col("volumeUsd").alias("value"))
     got_vol = long.filter(F.col("panel") == "exchange_volume")
@@ -50,12 +50,12 @@ def test_refreshing_twice_keeps_one_snapshot_per_refresh(spark, small_dir, scrat
     ex = tables.exchange_store(spark, small_dir)
     log = tables.refresh_log(spark, small_dir).orderBy("refresh_id").limit(11).collect()
     for r in log:
-        dashboard.refresh_dashboard(spark, dashboard.visible_at(store, r["refreshed_at"]),
-                                    dashboard.visible_at(ex, r["refreshed_at"]), scratch_dir,
+        dashboard.refresh_dashboard(spark, boards.visible_at(store, r["refreshed_at"]),
+                                    boards.visible_at(ex, r["refreshed_at"]), scratch_dir,
                                     r["refresh_id"], r["refreshed_at"])
     last = log[-1]
-    dashboard.refresh_dashboard(spark, dashboard.visible_at(store, last["refreshed_at"]),
-                                dashboard.visible_at(ex, last["refreshed_at"]), scratch_dir,
+    dashboard.refresh_dashboard(spark, boards.visible_at(store, last["refreshed_at"]),
+                                boards.visible_at(ex, last["refreshed_at"]), scratch_dir,
                                 last["refresh_id"], last["refreshed_at"])
     hist = dashboard.read_history(spark, scratch_dir)
     kept = sorted(r["refresh_id"] for r in hist.select("refresh_id").distinct().collect())

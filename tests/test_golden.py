@@ -204,15 +204,14 @@ def test_window_first_values_follow_time_then_position(spark):
     assert sum(1 for _ in got) == 2
 
 
-def test_since_bound_keeps_the_same_newest_rows(spark, small_dir):
+def test_newest_rows_bound_the_scan_by_id(spark, small_dir):
     from tickwise.sources import tables
     store = tables.asset_store(spark, small_dir)
-    newest = boards.newest_rows(store, 30).collect()
-    oldest_kept = min(r["_id"] for r in newest)
-    since = dt.datetime.fromtimestamp(int(oldest_kept[:8], 16), dt.timezone.utc)
-    bounded = boards.newest_rows(store, 30, since)
-    assert sorted(r["_id"] for r in bounded.collect()) == sorted(r["_id"] for r in newest)
+    every = sorted((r["_id"] for r in store.select("_id").collect()), reverse=True)
+    bounded = boards.newest_rows(store, 30)
+    assert [r["_id"] for r in bounded.collect()] == every[:30]
     assert "PushedFilters: [IsNotNull(_id), GreaterThanOrEqual(_id," in bounded._jdf.queryExecution().executedPlan().toString()
+    assert boards.newest_rows(store, len(every) + 5).count() == len(every)
 
 
 def test_replay_across_days_matches_brute_force(spark):

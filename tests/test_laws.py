@@ -210,12 +210,14 @@ def test_bucketed_prefix_helpers_match_plain_windows(spark):
     want = df.filter("part = 0").withColumn("want", F.sum("v").over(w))
     joined = sums.join(want, ["part", "pos", "v", "t"])
     assert joined.filter(F.col("v_so_far") != F.col("want")).isEmpty() and joined.count() == 200
-    mx = running_max_before(df, ["part"], "pos", "t", "seen", bucket_width=9)
+    mx = running_max_before(df, ["part"], "pos", "t", "seen", "again", bucket_width=9)
     w2 = Window.partitionBy("part").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     want2 = df.withColumn("want", F.max("t").over(w2))
     j2 = mx.join(want2, ["part", "pos", "v", "t"])
     assert j2.count() == 600
     assert j2.filter(~F.col("seen").eqNullSafe(F.col("want"))).isEmpty()
+    twice = df.unionByName(df.where("pos % 3 = 0"))
+    assert running_max_before(twice, ["part"], "pos", "t", "seen", "again", bucket_width=9).where("again").count() == 3 * 67
 
 
 def test_store_read_keeps_batch_id_wide(spark, small_dir, scratch_dir):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions.payloads import decode_record
-from tickwise.functions.schemas import ASSETS
+from tickwise.functions.schemas import ASSETS, MESSAGE_SCHEMA
+from tickwise.operators import decode, ingest
 from tickwise.operators.health import round_summaries
 from tickwise.operators.panels import exchange_market_share, fill_board
 from tickwise.sources.store import write_batch
@@ -14,12 +15,53 @@ from tickwise.streaming.window_stream import print_windows
 
 @pytest.mark.parametrize(("payload", "id"), [
     ('{"id":"a"}', "a"), ('{"id":"a"} {"id":"b"}', None), ('{"id":"a"}}', None), ('{"id":"a"} x}', None),
-    ('{"id":"a}","meta":{"x":{}}} ', "a}"), ('{"id":"a"', None)])
+    ('{"id":"a}","meta":{"x":{}}} ', "a}"), ('{"id":"a"', None),
+    ('{"meta":{"id":"x"},"id":5}', None), ('{"id":NaN}', None), ('{"id":"5"}', "5"), ('{"id":"[x"}', "[x"),
+    ('{"id":"\\"q"}', '"q')])
 def test_only_one_complete_object_decodes(spark, payload, id):
     row = spark.createDataFrame([(payload,)], "t string").select(decode_record(F.col("t"), ASSETS).alias("r")).first()
     assert row.r["id"] == id
 
 
+@pytest.mark.parametrize(("payload", "reason"), [
+    ('{"id":"a"}', None), ('{"id":"7"}', None), ('{"id":"a"} {"id":"b"}', "malformed"), ('{"id":"a"}}', "malformed"),
+    ('{"meta":{"id":"x"},"id":5}', "no_key"), ("", "empty")])
+def test_reasons_for_quarantine(spark, payload, reason):
+    message = spark.createDataFrame([("t", 0, 0, None, 0, None, payload.encode())], MESSAGE_SCHEMA)
+    assert decode.classify_messages(message, ASSETS).first().reason == reason
+
+
+def _log(spark, *calls):
+    return spark.createDataFrame([(i, feed, "u", None, None, 200, body) for i, feed, body in calls], SCHEMAS["poll_log"])
+
+
+def test_responses_keep_numbers_as_written(spark):
+    body = '{"data": [{"a": 1.10, "b": 1e5, "c": 12345678901234567890.123456789, "d": "x 1, \\"2, ", "e": true, "f": null}, 7], "t": 1}'
+    rows = ingest.unpack_responses(_log(spark, (1, "assets", body), (1, "assets", body))).orderBy("pos").collect()
+    assert [r.record for r in rows] == [
+        {"a": "1.10", "b": "1e5", "c": "12345678901234567890.123456789", "d": 'x 1, "2, ', "e": "true", "f": None}, None]
+
+
+@pytest.mark.parametrize("body", [
+    '{"data": [{"id": "a"}]} {"data": []}', '{"data": [{"id": "a"}]}}', '{"data": [{"id": "a"}]', '{"data": {"id": "a"}}', '[1]',
+    '{"data": [{"id": 01}]}', "", None])
+def test_incomplete_bodies_hold_no_records(spark, body):
+    assert ingest.unpack_responses(_log(spark, (1, "assets", body))).isEmpty()
+
+
+def test_responses_of_one_round_share_no_offset(spark):
+    body = '{"data": [{"id": "a"}, {"id": "b"}]}'
+    sent = ingest.publishable_messages(_log(spark, *((1, feed, body) for feed in ("assets", None, "other", "exchanges"))))
+    assert sent.select("topic", "partition", "offset").distinct().count() == sent.count() == 8
+
+
+def test_an_overflowing_number_survives_its_message(spark):
+    log = _log(spark, (1, "assets", '{"data": [{"id": "Infinity", "priceUsd": "1e999", "supply": "-1e999"}]}'))
+    sent = ingest.publishable_messages(log).select("partition", "offset", "timestamp", "value")
+    row = decode.decode_messages(sent, ASSETS).first()
+    assert (row.id, row.priceUsd, row.supply) == ("Infinity", float("inf"), float("-inf"))
+
+
 def test_a_null_feed_is_no_success(spark):
     log = spark.createDataFrame([(1, None, "u", None, None, 200, '{"data": [{"id": "a"}]}')], SCHEMAS["poll_log"])
     row = round_summaries(log).first()

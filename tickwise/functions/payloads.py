@@ -23,7 +23,12 @@ def payload_text(value: Column) -> Column:
 
 # Text Spark's JSON reader gives a string column for a number, literal,
 # array or object member; only such values need their JSON type checked.
-NOT_A_STRING_LOOK = r"^(-?[0-9].*|true|false|[\[{].*)$"
+NOT_A_STRING_LOOK = r"^(-?[0-9]|true$|false$|[\[{\"])"
+
+# Numbers outside strings, each with the text before it.  Each match starts where the
+# one before ended, so that the pattern never starts inside a string.
+NUMBERS = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])')
 
 
 def ends_as_object(text: Column) -> Column:
@@ -81,30 +86,42 @@ def member_map(text: Column) -> Column:
 
     NaN and infinity tokens are accepted, as the feed writes them.
     """
-    return F.when(ends_as_object(text), F.from_json(text, MEMBER_MAP))
+    return F.when(is_one_object(text), F.from_json(text, MEMBER_MAP))
 
 
 def written_as_string(text: Column, member: str) -> Column:
-    """True when the top-level ``member`` is written as a quoted JSON string."""
-    return text.rlike(r'"' + member + r'"\s*:\s*"')
+    """True when the top-level ``member`` is a JSON string."""
+    value = F.from_json(text, f"`{member}` variant").getField(member)
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
 def data_records(body: Column) -> Column:
     """The ``data`` array of a response body as an array of member maps.
 
-    Null when the body is not a JSON object holding a ``data`` array.  The
-    common case (every element an object) is parsed in a single pass; when
+    Null when the body is not one complete JSON object holding a ``data`` array:
+    it is parsed as the content of an array, which then must have one element.
+    The common case (every element an object) is parsed in a single pass; when
     some element is not an object the body is parsed element by element and
     such elements become null maps.
     """
-    fast = F.from_json(body, "data array<map<string,string>>").getField("data")
-    slow = F.transform(
-        F.from_json(body, "data array<string>").getField("data"),
-        lambda e: F.from_json(e, MEMBER_MAP),
-    )
-    return F.when(ends_as_object(body), F.coalesce(fast, slow))
+    def data(element: str) -> Column:
+        parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<data: array<{element}>>>")
+        return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)).getField("data"))
+
+    return F.when(ends_as_object(body), F.coalesce(
+        data(MEMBER_MAP), F.transform(data("string"), lambda e: F.from_json(e, MEMBER_MAP))))
+
 
+def quote_numbers(body: Column) -> Column:
+    """A JSON text with its numbers as strings, which parsing leaves as they were written."""
+    return F.regexp_replace(body, F.lit(NUMBERS), F.lit('$1"$2"'))
 
-def encode_record(fields: list[Column]) -> Column:
-    """UTF-8 JSON bytes of one record; null fields are written as JSON null."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")
+
+def encode_record(fields: list[Column], feed: Feed) -> Column:
+    """UTF-8 JSON bytes of one record; null fields are written as JSON null.
+
+    Infinity, which JSON lacks, is written as a number that overflows to it.
+    """
+    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    infinite = f'(?<name>"(?:{"|".join(feed.double_fields)})":)"(?<sign>-?)Infinity"'
+    return F.when(text.contains('Infinity"'), F.regexp_replace(text, infinite, "${name}${sign}1e999")).otherwise(text).cast("binary")

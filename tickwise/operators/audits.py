@@ -14,9 +14,9 @@ WATERMARK_SECONDS = 60
 
 
 def with_seen(messages: DataFrame) -> DataFrame:
-    """Add ``seen``: the newest record time among earlier offsets of the partition."""
+    """Add ``seen``, the newest record time among earlier offsets of the partition, and ``repeated``, for repeated offsets."""
     cols = messages.select("topic", "partition", "offset", "timestamp")
-    return running_max_before(cols, ["topic", "partition"], "offset", "timestamp", "seen")
+    return running_max_before(cols, ["topic", "partition"], "offset", "timestamp", "seen", "repeated")
 
 
 def topic_partition_audit(messages: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def topic_partition_audit(messages: DataFrame) -> DataFrame:
         F.count("*").alias("messages"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        (F.max("offset") - F.min("offset") + 1 - F.count_distinct("offset")).alias("missing_offsets"),
+        (F.max("offset") - F.min("offset") + 1 - F.count_if(~F.col("repeated"))).alias("missing_offsets"),
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
         F.count_if(F.col("timestamp") < F.col("seen")).alias("out_of_order"),

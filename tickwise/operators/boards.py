@@ -17,24 +17,30 @@ from pyspark.sql import functions as F
 from tickwise.functions.schemas import Feed
 
 
-def inserted_since(store: DataFrame, since: dt.datetime) -> DataFrame:
-    """Rows inserted at or after ``since``.
+def newest_rows(store: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows with the greatest document id.
 
-    The bound is a plain comparison on the document id's leading hex digits,
-    so Parquet min/max statistics skip row groups written earlier.
+    The ids alone are read first.  The ``n``-th greatest then bounds the scan of the
+    other columns, so that Parquet statistics skip row groups written earlier.
     """
-    seconds = int(since.replace(tzinfo=since.tzinfo or dt.timezone.utc).timestamp())
-    return store.filter(F.col("_id") >= F.lit(f"{seconds:08x}"))
+    oldest = nth_newest_id(store, n)
+    rows = store if oldest is None else store.filter(F.col("_id") >= oldest)
+    return rows.orderBy(F.desc("_id")).limit(n)
+
 
+def nth_newest_id(store: DataFrame, n: int) -> str | None:
+    """The ``n``-th greatest document id; None when the store has fewer."""
+    ids = store.select("_id").orderBy(F.desc("_id")).limit(n).agg(F.count("_id"), F.min("_id")).first()
+    return ids[1] if ids[0] == n else None
 
-def newest_rows(store: DataFrame, n: int, since: dt.datetime | None = None) -> DataFrame:
-    """The ``n`` rows with the greatest document id (a distributed top-k).
 
-    ``since`` optionally bounds the scan to rows inserted from then on; it
-    only helps when at least ``n`` rows were inserted after it.
+def visible_at(store: DataFrame, refreshed_at: dt.datetime) -> DataFrame:
+    """Store rows inserted at or before ``refreshed_at``, in whole seconds.
+
+    A document id starts with its second in hex, so this is a plain comparison of
+    ids, which reaches the Parquet scan.
     """
-    rows = store if since is None else inserted_since(store, since)
-    return rows.orderBy(F.desc("_id")).limit(n)
+    return store.filter(F.col("_id") < f"{int(refreshed_at.timestamp()) + 1:08x}")
 
 
 def by_rank(board: DataFrame, feed: Feed) -> DataFrame:
@@ -53,10 +59,9 @@ def one_row_per_key(rows: DataFrame, feed: Feed, fields: list[str], pick: str =
     return chosen.select(*groups, *[F.col(f"_row.{f}").alias(f) for f in fields])
 
 
-def board(store: DataFrame, feed: Feed, n: int | None, pick: str = "oldest",
-          since: dt.datetime | None = None) -> DataFrame:
+def board(store: DataFrame, feed: Feed, n: int | None, pick: str = "oldest") -> DataFrame:
     """The dashboard board over the newest ``n`` rows (all rows when ``n`` is None)."""
-    rows = store if n is None else newest_rows(store, n, since)
+    rows = store if n is None else newest_rows(store, n)
     fields = [f for f in feed.board if f != feed.key]
     out = one_row_per_key(rows, feed, fields, pick).select(*feed.board)
     return by_rank(out, feed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.payloads import checked_fields, member_map, payload_text, written_as_string
+from tickwise.functions.payloads import NOT_A_STRING_LOOK, checked_fields, member_map, payload_text, written_as_string
 from tickwise.functions.schemas import Feed
 
 
@@ -40,12 +40,12 @@ def classify_messages(messages: DataFrame, feed: Feed) -> DataFrame:
     ``no_key``: the feed's key member is absent, null or not a JSON string.
     """
     text = F.col("value").cast("string")
-    key_is_string = written_as_string(text, feed.key)
+    key = F.col("_members")[feed.key]
     with_members = messages.withColumn("_members", member_map(text))
     reason = (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty"))
         .when(F.col("_members").isNull(), F.lit("malformed"))
-        .when(F.col("_members")[feed.key].isNull() | ~key_is_string, F.lit("no_key"))
+        .when(key.isNull() | (key.rlike(NOT_A_STRING_LOOK) & ~written_as_string(text, feed.key)), F.lit("no_key"))
     )
     return with_members.withColumn("reason", reason).drop("_members")
 

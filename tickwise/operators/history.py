@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, Feed
 from tickwise.functions.times import id_insert_second
+from tickwise.operators.boards import nth_newest_id, visible_at
 from tickwise.operators.prefix import running_sums
 from tickwise.operators.pricing import screen_and_rescale
 from tickwise.session import materialize
@@ -66,6 +67,19 @@ def latest_refreshes(refreshes: DataFrame, keep: int) -> DataFrame:
     return refreshes.orderBy(F.desc("refreshed_at"), F.desc("refresh_id")).limit(keep)
 
 
+def rows_for(store: DataFrame, refreshes: DataFrame, n: int = ASSET_BOARD_ROWS) -> DataFrame:
+    """The store rows that boards at ``refreshes`` can hold, as a range of document ids.
+
+    It reaches from the ``n``-th newest row at the first refresh to the newest at the last.
+    """
+    first, last = refreshes.agg(F.min("refreshed_at"), F.max("refreshed_at")).first()
+    if first is None:
+        return store.limit(0)
+    oldest = nth_newest_id(visible_at(store, first), n)
+    rows = visible_at(store, last)
+    return rows if oldest is None else rows.filter(F.col("_id") >= oldest)
+
+
 def board_replay(store: DataFrame, refreshes: DataFrame, feed: Feed, n: int,
                  pick: str = "oldest") -> DataFrame:
     """Per refresh, the board over its newest ``n`` visible store rows.

@@ -54,20 +54,23 @@ def running_max_before(
     order_col: str,
     value_col: str,
     out_col: str,
+    repeat_col: str,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
     """Add the greatest ``value_col`` among earlier rows of the same partition.
 
     Earlier means a smaller ``order_col`` (an integer, unique per partition).
-    The first row of each partition gets null.
+    The first row of each partition gets null.  ``repeat_col`` tells whether the row
+    has the same ``order_col`` as the one before it.
     """
     bucket = "_prefix_bucket"
     b = df.withColumn(bucket, F.floor(F.col(order_col) / bucket_width))
-    local_w = (Window.partitionBy(*partition_cols, bucket).orderBy(order_col)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    local = b.withColumn("_local_max", F.max(value_col).over(local_w))
+    in_order = Window.partitionBy(*partition_cols, bucket).orderBy(order_col)
+    local = b.select(
+        "*", F.max(value_col).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_local_max"),
+        F.lag(order_col).over(in_order).eqNullSafe(F.col(order_col)).alias(repeat_col))
     totals = b.groupBy(*partition_cols, bucket).agg(F.max(value_col).alias("_bucket_max"))
     carry_w = Window.partitionBy(*partition_cols).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*partition_cols, bucket, F.max("_bucket_max").over(carry_w).alias("_carry_max"))
     joined = local.join(carry, [*partition_cols, bucket])
-    return joined.select(*df.columns, F.greatest("_local_max", "_carry_max").alias(out_col))
+    return joined.select(*df.columns, F.greatest("_local_max", "_carry_max").alias(out_col), repeat_col)

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, EXCHANGES
-from tickwise.functions.times import id_insert_second
 from tickwise.operators import boards, history, panels, pricing
 from tickwise.plans.stores import EXCHANGE_BOARD_ROWS
 from tickwise.session import materialize, run_folder
@@ -72,7 +71,7 @@ def build_history(spark: SparkSession, store: DataFrame, refresh_log: DataFrame,
                   keep: int = history.HISTORY_LENGTH) -> DataFrame:
     """Replay the last ``keep`` refreshes into the history table and read it."""
     refs = history.latest_refreshes(refresh_log, keep)
-    stamped = history.asset_board_replay(store, refs)
+    stamped = history.asset_board_replay(history.rows_for(store, refs), refs)
     append_snapshots(stamped, refs.select("refresh_id", F.col("refreshed_at").alias("snapshot_ts")), history_dir)
     return read_history(spark, history_dir, keep)
 
@@ -197,11 +196,6 @@ def panels_long(datasets: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def visible_at(store: DataFrame, refreshed_at: dt.datetime) -> DataFrame:
-    """Store rows inserted at or before ``refreshed_at``."""
-    return store.filter(id_insert_second(F.col("_id")) <= F.unix_seconds(F.lit(refreshed_at).cast("timestamp")))
-
-
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest logged refresh, run live over the store as it then stood.
 
@@ -217,6 +211,6 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     build_history(spark, asset_store, earlier, history_dir, history.HISTORY_LENGTH - 1)
     at = last["refreshed_at"]
     datasets = refresh_dashboard(
-        spark, visible_at(asset_store, at), visible_at(tables.exchange_store(spark, data_dir), at),
+        spark, boards.visible_at(asset_store, at), boards.visible_at(tables.exchange_store(spark, data_dir), at),
         history_dir, last["refresh_id"], at)
     return panels_long(datasets)
