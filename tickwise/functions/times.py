@@ -24,3 +24,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def hour_of(ts: Column) -> Column:
     """The UTC hour holding ``ts``, independent of the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def minute_of(ts: Column) -> Column:
+    """The UTC minute holding ``ts``."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.payloads import decode_record
 from tickwise.functions.schemas import Feed
-from tickwise.functions.times import hour_of, id_insert_second, id_insert_time, seconds_between
+from tickwise.functions.times import hour_of, id_insert_second, id_insert_time, minute_of, seconds_between
 from tickwise.operators.prefix import running_max_before
 
 WATERMARK_SECONDS = 60
@@ -171,9 +171,6 @@ def feed_freshness(messages: DataFrame, store: DataFrame, feed_name: str) -> Dat
     Both inputs are reduced to one row a minute before the shuffle; the running
     maximum then goes over minutes, not over messages or stored rows.
     """
-    def minute_of(ts: Column) -> Column:
-        return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 60) * 60)
-
     nothing = F.lit(None).cast("timestamp")
     seen = messages.select(minute_of(F.col("timestamp")).alias("minute"), F.col("timestamp").alias("record"), nothing.alias("end"))
     stored = store.select(minute_of(id_insert_time(F.col("_id"))).alias("minute"), nothing.alias("record"), F.col("window_end").alias("end"))
@@ -183,3 +180,67 @@ def feed_freshness(messages: DataFrame, store: DataFrame, feed_name: str) -> Dat
         F.lit(feed_name).alias("feed"), "minute", F.max("record").over(so_far).alias("newest_record"),
         F.max("end").over(so_far).alias("newest_window_end"),
     ).withColumn("lag_seconds", seconds_between(F.col("newest_window_end"), F.col("newest_record")))
+
+
+def newest_per_window(store: DataFrame, feed: Feed, fields: list[str]) -> DataFrame:
+    """Per key and window start, ``fields`` of the stored row with the greatest ``_id``."""
+    row = F.max_by(F.struct(*fields), F.col("_id")).alias("_row")
+    return store.groupBy(feed.key, "window_start").agg(row).select(feed.key, "window_start", "_row.*")
+
+
+def rank_periods(store: DataFrame, feed: Feed) -> DataFrame:
+    """Unbroken periods in which a key held one rank over its stored windows.
+
+    Rows without key or window start are left out, as are windows whose newest row has
+    no rank.  Missing windows do not end a period.
+    """
+    key = F.col(feed.key)
+    ranks = newest_per_window(store.filter(key.isNotNull() & F.col("window_start").isNotNull()), feed, ["rank"])
+    per_key = Window.partitionBy(feed.key)
+    in_order = per_key.orderBy("window_start")
+    numbered = ranks.filter("rank is not null").select(
+        key.alias("key_value"), "rank", "window_start", F.lag("rank").over(in_order).alias("before"),
+        F.row_number().over(in_order).alias("nth"), F.count("*").over(per_key).alias("all"))
+    starts = Window.partitionBy("key_value").orderBy("window_start")
+    return numbered.filter(~F.col("rank").eqNullSafe(F.col("before"))).select(
+        F.lit(feed.name).alias("feed"), "key_value", "rank", F.col("window_start").alias("valid_from"),
+        F.lead("window_start").over(starts).alias("valid_to"),
+        (F.coalesce(F.lead("nth").over(starts), F.col("all") + 1) - F.col("nth")).cast("bigint").alias("windows"))
+
+
+def window_faults(expected: DataFrame, store: DataFrame, messages: DataFrame, feed: Feed, tolerance: float = 1e-9) -> DataFrame:
+    """Windows that the store lacks, holds with other values, or holds without ticks behind them.
+
+    Only windows that the topic covers and a watermark has closed are compared.  Doubles
+    may differ by ``tolerance`` relative to their size.
+    """
+    first, last = (messages.select(f("timestamp")).scalar() for f in (F.min, F.max))
+    others = sorted(c for c in expected.columns if c not in (feed.key, "window_start"))
+    doubles = {f.name for f in expected.schema if f.dataType.simpleString() == "double"}
+    covered = (F.col("window_start") >= first) & (
+        F.col("window_end") <= last - F.expr(f"INTERVAL {WATERMARK_SECONDS} SECONDS"))
+
+    def side(windows: DataFrame, name: str) -> DataFrame:
+        return windows.filter(covered).select(
+            F.col("window_start").alias(f"{name}_start"), F.col(feed.key).alias(f"{name}_key"), F.struct(*others).alias(name))
+
+    stored = newest_per_window(store.filter("window_start is not null and window_end is not null"), feed, others)
+    a, b = F.col("expected"), F.col("stored")
+
+    def same(column: str) -> Column:
+        x, y = a[column], b[column]
+        if column not in doubles:
+            return x.eqNullSafe(y)
+        size = F.greatest(F.abs(x), F.abs(y))
+        return x.eqNullSafe(y) | F.coalesce((size < float("inf")) & (F.abs(x - y) <= tolerance * size), F.lit(False))
+
+    differing = F.array_compact(F.array(*(F.when(~same(c), F.lit(c)) for c in others)))
+    status = F.when(b.isNull(), "missing").when(a.isNull(), "unexpected").when(F.size(differing) > 0, "different")
+    return side(expected, "expected").join(
+        side(stored, "stored"), (F.col("expected_start") == F.col("stored_start"))
+        & F.col("expected_key").eqNullSafe(F.col("stored_key")), "full_outer",
+    ).select(
+        F.lit(feed.name).alias("feed"), F.coalesce("expected_start", "stored_start").alias("window_start"),
+        F.coalesce("expected_key", "stored_key").alias("key_value"), status.alias("status"),
+        F.when(status == "different", differing).alias("different_columns"),
+    ).filter("status is not null")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.operators import audits, boards, panels, pricing
+from tickwise.operators.decode import decode_messages
 from tickwise.operators.history import ASSET_BOARD_ROWS, SECONDS_PER_DAY
+from tickwise.operators.windows import window_aggregate
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.sources.store import day_dir, read_days, write_days
+from tickwise.sources.store import day_dir, read_days, write_version
 
 ADHOC_BOARD_ROWS = 200
 EXCHANGE_BOARD_ROWS = 200
@@ -81,7 +83,7 @@ def upsert_compacted(spark: SparkSession, incoming: DataFrame, feed: Feed, table
         b = current.select("_id").withColumn("_old", F.lit(True))
         if a.join(b, "_id", "full_outer").filter(F.col("_new").isNull() | F.col("_old").isNull()).isEmpty():
             return read_days(spark, table_path, schema)
-    write_days(merged.withColumn("day", day), spark, table_path)
+    write_version(merged.withColumn("day", day), table_path, "day")
     return read_days(spark, table_path, schema)
 
 
@@ -125,6 +127,23 @@ def store_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(e)
 
 
+def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each asset and exchange held which rank, over all stored windows."""
+    a = audits.rank_periods(tables.asset_store(spark, data_dir), ASSETS)
+    e = audits.rank_periods(tables.exchange_store(spark, data_dir), EXCHANGES)
+    return a.unionByName(e)
+
+
+def store_topic_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored windows that disagree with the topics they were made from."""
+    def faults(messages: DataFrame, store: DataFrame, feed: Feed) -> DataFrame:
+        return audits.window_faults(window_aggregate(decode_messages(messages, feed), feed), store, messages, feed)
+
+    a = faults(tables.asset_messages(spark, data_dir), tables.asset_store(spark, data_dir), ASSETS)
+    e = faults(tables.exchange_messages(spark, data_dir), tables.exchange_store(spark, data_dir), EXCHANGES)
+    return a.unionByName(e)
+
+
 def store_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and key: window starts missing between its first and last stored window."""
     a = audits.store_gaps(tables.asset_store(spark, data_dir), ASSETS)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.streaming.window_stream import print_windows, read_topic, start_preview, start_window_store
+from tickwise.sources.store import read_newest
+from tickwise.streaming.window_stream import print_windows, read_topic, start_live_state, start_preview, start_window_store
 
 
 def run_window_store(spark: SparkSession, topic_source: str, feed: Feed, store_path: str,
@@ -67,3 +69,17 @@ def asset_window_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_window_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exchange preview over the landed topic: each printed change, by trigger."""
     return _preview_job(spark, data_dir, EXCHANGES)
+
+
+def run_live_state(spark: SparkSession, topic_source: str, feed: Feed, table_path: str, checkpoint_path: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain a topic into the live table of newest messages and return it; a rerun resumes where this one ended."""
+    topic = read_topic(spark, topic_source, max_files_per_trigger=max_files_per_trigger)
+    start_live_state(topic, feed, table_path, checkpoint_path, trigger={"availableNow": True}).awaitTermination()
+    return read_newest(spark, table_path, T.StructType([*feed.record.fields, T.StructField("timestamp", T.TimestampType())]))
+
+
+def live_asset_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest message of every asset, kept current from the topic."""
+    base = run_folder(spark, "live-asset-state")
+    return run_live_state(spark, tables.table_path(data_dir, "asset_messages"), ASSETS, f"{base}/table", f"{base}/checkpoint")

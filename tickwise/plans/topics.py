@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.payloads import decode_record
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.functions.times import hour_of
-from tickwise.operators import audits, decode
+from tickwise.operators import audits, decode, prices
 from tickwise.operators import windows as win
 from tickwise.operators.windows import closed_windows, window_aggregate
 from tickwise.session import run_folder
@@ -173,3 +173,20 @@ def write_tick_table(messages: DataFrame, feed: Feed, path: str) -> DataFrame:
 def asset_tick_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset topic decoded once into an hour-partitioned tick table."""
     return write_tick_table(tables.asset_messages(spark, data_dir), ASSETS, run_folder(spark, "asset-ticks"))
+
+
+def write_price_bars(ticks: DataFrame, path: str) -> DataFrame:
+    """Write the ticks' price bars as a history table partitioned by UTC day, and return it."""
+    bars = prices.price_bars(ticks)
+    bars.withColumn("day", F.floor(F.unix_seconds("minute") / 86_400)).write.partitionBy("day").parquet(path)
+    return ticks.sparkSession.read.schema(bars.schema).parquet(path).select(*bars.columns)
+
+
+def asset_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price of every asset and minute, kept as a table."""
+    return write_price_bars(decode_asset_messages(spark, data_dir), run_folder(spark, "asset-price-bars"))
+
+
+def asset_price_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility of every asset's minute returns and its deepest fall from a peak."""
+    return prices.price_risk(prices.price_bars(decode_asset_messages(spark, data_dir)))

@@ -134,9 +134,15 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).parquet(*paths)
 
 
-def write_days(df: DataFrame, spark: SparkSession, path: str, day_col: str = "day") -> str:
-    """Write ``df`` as a new version holding only the day folders it has rows for."""
-    versions = _versions(spark, path, complete_only=False)
+def write_version(df: DataFrame, path: str, *partitions: str) -> str:
+    """Write ``df`` as the next version under ``path``; earlier versions stay."""
+    versions = _versions(df.sparkSession, path, complete_only=False)
     target = version_path(path, (versions[-1] + 1) if versions else 1)
-    df.write.partitionBy(day_col).parquet(target)
+    df.write.partitionBy(*partitions).parquet(target)
     return target
+
+
+def read_newest(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The newest complete version under ``path``, or an empty table."""
+    versions = complete_versions(spark, path)
+    return spark.read.schema(schema).parquet(version_path(path, versions[-1])) if versions else spark.createDataFrame([], schema)

@@ -15,12 +15,13 @@ another state store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions.schemas import MESSAGE_SCHEMA, Feed
 from tickwise.operators.decode import decode_messages
-from tickwise.operators.windows import WATERMARK_DELAY, window_aggregate
-from tickwise.sources.store import is_file, store_has_rows, store_writer
+from tickwise.operators.windows import TICK_ORDER, WATERMARK_DELAY, window_aggregate
+from tickwise.sources.store import is_file, store_has_rows, store_writer, write_version
 from tickwise.sources.tables import path_exists
 
 STORE_TRIGGER = "20 seconds"
@@ -97,6 +98,25 @@ def start_window_store(
     return writer.start()
 
 
+def start_live_state(topic: DataFrame, feed: Feed, table_path: str, checkpoint_path: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table with the newest message of every key, one version per trigger.
+
+    Newest is by (timestamp, partition, offset), so a late message never replaces a newer
+    one.  The state is one row per key, and so is each version; a trigger replayed after a failure
+    adds an equal version.  Read the table with ``sources.store.read_newest``.
+    """
+    prefer_rocksdb_state(topic.sparkSession)
+    fields = [f.name for f in feed.record.fields if f.name != feed.key] + ["timestamp"]
+    newest = F.max_by(F.struct(*fields), F.struct(*TICK_ORDER)).alias("_row")
+    ticks = decode_messages(topic, feed).filter(F.col(feed.key).isNotNull())
+    state = ticks.groupBy(feed.key).agg(newest).select(feed.key, "_row.*")
+    writer = (state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
+              .foreachBatch(lambda batch, _: write_version(batch, table_path))
+              .queryName(f"{feed.name}_live_state"))
+    return writer.trigger(**(trigger or {"processingTime": PREVIEW_TRIGGER})).start()
+
+
 def print_windows(batch: DataFrame, batch_id: int) -> None:
     """Print every row of a micro-batch in full; rows reach the driver one partition at a time."""
     print(f"Batch {batch_id}: {', '.join(batch.columns)}")
