@@ -138,31 +138,50 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (signed 64-bit) and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``text_hash``, ``fingerprint`` (signed 64-bit), ``component_id`` and ``root`` of every row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable over links, the document's own
     included.  Texts without words, null among them, have fingerprint zero and are
     linked like any other.  A text of fewer words than ``shingle`` is one shingle.
     Rows with a null doc_id get a component but never name one, unless all are null.
+    ``root`` is one fingerprint of the group; it tells groups apart even where rows share a doc_id.
     """
     made = materialize(arrow.with_result(
-        docs.select("doc_id", "text"), "text", "fingerprint", "bigint", pa.int64(),
-        lambda: lambda texts: fingerprints(texts, shingle)).select("doc_id", "fingerprint"), "fingerprints")
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), "text", "fingerprint", "bigint", pa.int64(),
+        lambda: lambda texts: fingerprints(texts, shingle)).select("doc_id", "text_hash", "fingerprint"), "fingerprints")
     distinct = materialize(made.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = components.components(links(distinct.select("fingerprint"), radius))
     grouped = distinct.join(roots, distinct.fingerprint == roots.node).select("fingerprint", "root", "first")
     least = grouped.groupBy("root").agg(F.min("first").alias("least"))
-    linked = grouped.join(least, "root").select("fingerprint", "least")
+    linked = grouped.join(least, "root").select("fingerprint", "least", "root")
     named = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least", "first").alias("component_id"))
-    return made.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", F.coalesce("least", "first").alias("component_id"), F.coalesce("root", "fingerprint").alias("root"))
+    return made.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id, unchanged."""
-    grouped = groups(docs, shingle, radius)
-    copies = grouped.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, the one with the smallest doc_id, unchanged.
+
+    A row with a null doc_id stays only where its group has no other.  Rows are told apart by doc_id and
+    text, so different texts under one doc_id are judged each for itself, and a row that
+    is there twice stays once.
+    """
+    grouped = materialize(groups(docs, shingle, radius), "near-copies")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = grouped.groupBy("root").agg(F.min(row).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = grouped.join(first, "root").where(row > F.col("first")).select("doc_id", "text_hash").distinct()
+    repeated = grouped.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")).where("n > 1").select("doc_id", "text_hash")
+    text_hash = corpus.free_name(docs, "_text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+
+    def among(rows: DataFrame, how: str, listed: DataFrame) -> DataFrame:
+        listed = listed.toDF("_listed_id", "_listed_hash")
+        return rows.join(listed, rows["doc_id"].eqNullSafe(listed["_listed_id"]) & (rows[text_hash] == listed["_listed_hash"]), how)
+
+    left = among(hashed, "left_anti", copies)
+    repeated = materialize(repeated, "repeated-documents")
+    once = among(left, "left_anti", repeated)
+    return once.unionByName(among(left, "left_semi", repeated).dropDuplicates(["doc_id", text_hash])).select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
