@@ -18,6 +18,14 @@ def test_shared_passages(spark):
     assert abs(rows[0].start - 60) < 5 and abs(rows[0].ref_start - 80) < 5 and rows[0].end - rows[0].start > 110
 
 
+def test_passages_with_different_text_between(spark):
+    for n in (60, 100, 300):
+        one, two = prose(70, n), prose(71, n)
+        texts = [f"{one} {prose(72 + k, n // 2 + 10)} {two}" for k in range(2)]
+        rows = shared_passages.find_passages(table(spark, texts)).collect()
+        assert len(rows) == 2 and all(r.similarity >= 0.8 and r.end - r.start >= n for r in rows)
+
+
 def test_common_words():
     assert shared_passages.common_words("a b c d".split(), "b x d a".split()) == 2
     assert shared_passages.common_words([], ["a"]) == 0
