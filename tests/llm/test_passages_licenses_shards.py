@@ -26,6 +26,16 @@ def test_passages_with_different_text_between(spark):
         assert len(rows) == 2 and all(r.similarity >= 0.8 and r.end - r.start >= n for r in rows)
 
 
+def test_passages_with_many_changed_words(spark):
+    texts = []
+    for seed in range(40):
+        words = prose(100 + seed, 60).split()
+        texts += [f"{prose(200 + seed, 70)} {' '.join(words)} {prose(300 + seed, 70)}",
+                  f"{prose(400 + seed, 70)} {' '.join(w if i % 10 != 9 else f'changed{i}' for i, w in enumerate(words))} {prose(500 + seed, 70)}"]
+    found = {(r.doc_id, r.ref_id) for r in shared_passages.find_passages(table(spark, texts)).collect()}
+    assert len(found & {(2 * k + 1, 2 * k) for k in range(40)}) >= 39
+
+
 def test_common_words():
     assert shared_passages.common_words("a b c d".split(), "b x d a".split()) == 2
     assert shared_passages.common_words([], ["a"]) == 0
