@@ -36,6 +36,13 @@ def test_passages_with_many_changed_words(spark):
     assert len(found & {(2 * k + 1, 2 * k) for k in range(40)}) >= 39
 
 
+def test_passage_whose_parts_stand_elsewhere_too(spark):
+    passage = prose(600, 70).split()
+    texts = [f"{prose(610 + k, 80)} {' '.join(passage[k:k + 40])} {prose(650 + k, 80)}" for k in range(0, 31, 3)]
+    texts += [f"{prose(690 + k, 80)} {' '.join(passage)} {prose(695 + k, 80)}" for k in range(2)]
+    assert (12, 11) in {(r.doc_id, r.ref_id) for r in shared_passages.find_passages(table(spark, texts)).collect()}
+
+
 def test_common_words():
     assert shared_passages.common_words("a b c d".split(), "b x d a".split()) == 2
     assert shared_passages.common_words([], ["a"]) == 0
