@@ -55,7 +55,7 @@ def test_finders_return_every_row(spark, name):
 
 def test_passages_and_packing(spark):
     docs = odd(spark)
-    assert {(r.doc_id, r.ref_id) for r in shared_passages.find_passages(docs).collect()} == {(6, 5)}
+    assert {(r.doc_id, r.ref_id) for r in shared_passages.find_passages(docs).collect()} == {(6, 5), (8, 8)}
     assert shared_passages.find_passages(docs.limit(0)).count() == 0
     vocabulary = packing.read_vocabulary()
     whole = packing.pack(docs, vocabulary).where("piece = 0")

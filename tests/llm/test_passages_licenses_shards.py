@@ -43,6 +43,13 @@ def test_passage_whose_parts_stand_elsewhere_too(spark):
     assert (12, 11) in {(r.doc_id, r.ref_id) for r in shared_passages.find_passages(table(spark, texts)).collect()}
 
 
+def test_every_copy_of_a_passage_in_a_document(spark):
+    passage = prose(700, 80)
+    texts = [f"{prose(701, 90)} {passage}", f"{passage} {prose(702, 90)} {passage} {prose(703, 90)} {passage}"]
+    rows = shared_passages.find_passages(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.ref_id, round(r.start, -1)) for r in rows) == [(1, 0, 0), (1, 1, 170), (1, 1, 340)]
+
+
 def test_common_words():
     assert shared_passages.common_words("a b c d".split(), "b x d a".split()) == 2
     assert shared_passages.common_words([], ["a"]) == 0
