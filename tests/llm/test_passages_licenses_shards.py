@@ -67,6 +67,19 @@ def test_licenses():
     assert index.search(prose(1, 500).encode()) == []
 
 
+def test_license_names_and_versions():
+    index = licenses.Index(licenses.templates())
+    for text, names in {
+        "Released under the BSD License.": ["bsd-notice"], "Licensed under CC BY-SA 4.0.": ["cc-by-sa-4.0-notice"],
+        "This work is licensed under the GNU General Public License, version 2.": ["gpl-2.0-notice"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["lgpl-3.0-notice"],
+        "Licensed under the Mozilla Public License 2.0": ["mpl-2.0-notice"], "Licensed under CC0 1.0": ["cc0-1.0-notice"],
+        "Released under the Unlicense.": ["unlicense-notice"], "Licensed under the Apache License 2.0": ["apache-2.0-notice"],
+        "Released under the Fantasy License.": [], "Licensed under the Apache License, Version 7.0.": [],
+    }.items():
+        assert [x["license"] for x in index.search(f"Some words. {text} More words.".encode())] == names, text
+
+
 def test_shards_are_even_and_gapless(spark):
     records = materialize(sharding.in_slots(table(spark, [prose(i % 90, 5 + i % 70) for i in range(3000)]), 512), "test-records")
     sizes = sharding.slot_sizes(records)

@@ -4,7 +4,9 @@ The templates' word windows are winnowed: of every few neighbouring windows the
 with the smallest hash enters an inverted index (of short notices, all).  A document's windows are looked up
 there, and where several lie about as far apart as in a template, a banded alignment
 of the template with that part of the document tells how much of it is there and
-where.  Changed names, dates and lost words cost coverage, not the match.
+where.  Changed holders, dates and lost words cost coverage, not the match, but the
+license's own name and version must be there.  Of templates that name a license at
+the same place, the one with most words found counts.
 """
 
 from __future__ import annotations
@@ -27,8 +29,14 @@ from tickwise.llm import arrow, corpus
 WINDOW, NEIGHBOURS = 3, 3
 #: Words by which a copy may shift against its template.
 BAND = 12
-#: Share of a template's words that must be found.
-COVERAGE = 0.8
+#: Share of a template's words that must be found, and of a notice's, whose name must be whole and follow "under".
+COVERAGE, NOTICE_COVERAGE = 0.8, 0.6
+#: Templates of at most so many words are notices: what follows "under" is the license's name.
+NOTICE = 20
+#: Words that may be missing or added in a name.
+FILLERS = (b"a", b"the", b"license", b"licence", b"version", b"v")
+#: What names the license or its version in longer templates.
+NAMED = re.compile(rb"gnu (?:\w+ )?general public|(?<=version )\d+(?: \d+)?|(?<= v )\d+(?: \d+)?")
 #: ASCII letters (lower-cased), digits and all characters beyond ASCII make words.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -69,11 +77,16 @@ class Index:
         self.base = len(self.vocabulary) + 1
         self.places: dict[int, list[tuple[str, int]]] = defaultdict(list)
         self.least: dict[str, int] = {}
+        self.fillers = {self.vocabulary[w] for w in FILLERS if w in self.vocabulary}
+        self.names = {name: self.named(self.split(text.encode())) for name, text in texts.items()}
         for name, tokens in self.texts.items():
             windows = self.windows(np.array(tokens, np.int64)).tolist()
             order = [zlib.crc32(str(w).encode()) for w in windows]
             near = NEIGHBOURS if len(order) > 4 * NEIGHBOURS else 1
             chosen = {min(range(k, k + near), key=order.__getitem__) for k in range(len(order) - near + 1)}
+            if self.is_notice(name):
+                telling = set(self.names[name][0])
+                chosen = {k for k in chosen if telling & set(tokens[k:k + WINDOW])}
             for at in chosen:
                 self.places[windows[at]].append((name, at))
             self.least[name] = max(1, len(chosen) // 10)
@@ -83,6 +96,31 @@ class Index:
     def split(text: bytes) -> list[bytes]:
         return text.translate(WORD_BYTES).split()
 
+    def named(self, words: list[bytes]) -> list[list[int]]:
+        """The phrases of a template that tell it from others, without fillers."""
+        if len(words) <= NOTICE and b"under" in words:
+            phrases = [words[words.index(b"under") + 1:]]
+        else:
+            phrases = [m.split() for m in NAMED.findall(b" ".join(words))]
+        return [[t for w in phrase if (t := self.vocabulary[w]) not in self.fillers] for phrase in phrases]
+
+    def is_notice(self, name: str) -> bool:
+        return len(self.texts[name]) <= NOTICE and len(self.names[name]) == 1
+
+    def name_place(self, name: str, part: list[int]) -> tuple[int, int] | None:
+        """Where a notice's name stands in ``part`` (longer templates: all of it); None if a name is not there."""
+        places = [k for k, t in enumerate(part) if t not in self.fillers]
+        kept, span = [part[k] for k in places], (0, len(part))
+        for phrase in self.names[name]:
+            at = next((k for k in range(len(kept) - len(phrase) + 1) if kept[k:k + len(phrase)] == phrase), None)
+            if at is None:
+                return None
+            if self.is_notice(name):
+                span = places[at], places[at + len(phrase) - 1] + 1
+                if self.vocabulary[b"under"] not in part[:span[0]]:
+                    return None
+        return span
+
     def windows(self, tokens: np.ndarray) -> np.ndarray:
         """One number for each window of words; windows with a word that no template has give none of the index."""
         n = max(0, len(tokens) - WINDOW + 1)
@@ -93,7 +131,7 @@ class Index:
         return np.where(known, out, -1)
 
     def search(self, text: bytes) -> list[dict]:
-        """Templates found in one text with coverage and place in code points; none inside a longer one."""
+        """Templates found in one text with coverage and place in code points; one for each place that names a license."""
         words = self.split(text)
         tokens = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         windows = self.windows(tokens)
@@ -109,21 +147,24 @@ class Index:
                 if end < len(near) and near[end] - near[start] <= BAND:
                     continue
                 if end - start >= self.least[name]:
-                    begin = max(0, near[start] - BAND // 2)
-                    part = tokens[begin:begin + len(template) + 2 * BAND].tolist()
+                    begin = near[start] - BAND // 2
+                    part = [0] * -begin + tokens[max(0, begin):max(0, begin + len(template) + 2 * BAND)].tolist()
                     n, first, last = align(template, part, BAND)
-                    if n >= COVERAGE * len(template):
-                        found.append((begin + first, -(begin + last + 1), name, n / len(template)))
+                    least = NOTICE_COVERAGE if self.is_notice(name) else COVERAGE
+                    if n >= least * len(template) and (named := self.name_place(name, part[first:last + 1])):
+                        found.append((-n, -n / len(template), begin + first, begin + last + 1, name, *(begin + first + k for k in named)))
                 start = end
         if not found:
             return []
         places = [m.span() for m in WORD.finditer(text)]
-        out, reach = [], 0
-        for first, end, name, coverage in sorted(found):
-            if -end > reach:
-                reach = -end
-                start, stop = (len(text[:x].decode()) for x in (places[first][0], places[reach - 1][1]))
-                out.append({"license": name, "coverage": coverage, "start": start, "end": stop})
+        best: list[tuple] = []
+        for x in sorted(found):
+            if all(x[6] <= y[5] or x[5] >= y[6] for y in best):
+                best.append(x)
+        out = []
+        for _, coverage, first, end, name, *_ in sorted(best, key=lambda x: x[2:4]):
+            start, stop = (len(text[:x].decode()) for x in (places[first][0], places[end - 1][1]))
+            out.append({"license": name, "coverage": -coverage, "start": start, "end": stop})
         return out
 
 
