@@ -20,12 +20,20 @@ from pyspark.sql import functions as F
 from tickwise.llm import corpus
 from tickwise.session import materialize
 
-#: Lines of fewer words are left alone: one word is a large part of them, and they say little about copying.
+#: Lines of fewer words are compared by their characters: one word is a large part of them, and some scripts put no blanks between words.
 MIN_WORDS = 5
+#: Characters from which on such a line counts as a copy of an equal one, and of one that differs in a character.
+MIN_CHARS, NEAR_CHARS = 15, 30
 #: Words from which on a line's keys are made from its pairs of neighbouring words.
 LONG = 1000
 
 
+def _units(words: Column) -> Column:
+    """What a line is compared by: its words, or the characters of a line with few; null if it is too short."""
+    line = F.array_join(words, " ")
+    return F.when(F.size(words) >= MIN_WORDS, words).when(F.char_length(line) >= MIN_CHARS, F.split(line, ""))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Place, hash and length of every line long enough, with the hashes of its halves.
 
@@ -33,9 +41,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     shares one with lines of n - 1, n and n + 1 words.
     """
     w, n = F.col("words"), F.col("n")
-    sizes = F.array_distinct(F.array(F.floor(n / 2), F.floor((n - 1) / 2)).cast("array<int>"))
+    sizes = F.when(F.col("by_words") | (n >= NEAR_CHARS), F.array_distinct(
+        F.array(F.floor(n / 2), F.floor((n - 1) / 2)).cast("array<int>"))).otherwise(F.array().cast("array<int>"))
     return (docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), corpus.words)).alias("pos", "words"))
-            .where(F.size("words") >= MIN_WORDS).withColumn("n", F.size("words"))
+            .select("doc_id", "pos", (F.size("words") >= MIN_WORDS).alias("by_words"), _units(w).alias("words"))
+            .where("words is not null").withColumn("n", F.size("words"))
             .select("doc_id", "pos", "n", F.xxhash64("words").alias("hash"),
                     F.transform(sizes, lambda m: F.xxhash64(m, F.slice(w, F.lit(1), m))).alias("heads"),
                     F.transform(sizes, lambda m: F.xxhash64(F.lit("tail"), m, F.slice(w, n - m + 1, m))).alias("tails")))
@@ -74,7 +84,8 @@ def _near_repeats(docs: DataFrame, first: DataFrame) -> DataFrame:
     wanted = _sharing_a_half(first).groupBy("doc_id").agg(F.collect_list(F.struct("pos", "head", "tail")).alias("wanted"))
     lines = materialize(
         docs.join(wanted, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("x"))
-        .select("doc_id", "x.pos", "x.head", "x.tail", corpus.words(F.get("lines", F.col("x.pos"))).alias("words")), "lines")
+        .select("doc_id", "x.pos", "x.head", "x.tail", corpus.words(F.get("lines", F.col("x.pos"))).alias("words"))
+        .withColumn("words", _units(F.col("words"))), "lines")
     w, n = F.col("words"), F.size("words")
 
     def pair(i: Column, j: Column) -> Column:
@@ -113,7 +124,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     Lines end at line feeds and are compared by their words.  Earlier means a
     smaller doc_id, or the same document further up.  A line repeats another when
     all words are equal, or all but one, changed, missing or extra.  Lines of fewer
-    than ``MIN_WORDS`` words and documents without doc_id or text take no part, and
+    than ``MIN_WORDS`` words must be equal from ``MIN_CHARS`` characters on, and may
+    differ in one character from ``NEAR_CHARS`` on; shorter ones are left alone.
+    Documents without doc_id or text take no part, and
     rows with the same doc_id count as one.  Documents without repeats are absent.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
