@@ -4,11 +4,14 @@ import pytest
 
 from tickwise.llm import (
     decontamination,
+    languages,
     licenses,
     near_copies,
     packing,
     personal_data,
+    phrases,
     quality,
+    ranked_search,
     repeated_lines,
     secrets,
     sharding,
@@ -61,3 +64,26 @@ def test_passages_and_packing(spark):
     whole = packing.pack(docs, vocabulary).where("piece = 0")
     assert whole.count() == docs.count()
     assert packing.pack(table(spark, []), vocabulary).count() == 0
+
+
+def test_search_languages_and_phrases(spark, items):
+    docs = odd(spark).selectExpr("*", "if(doc_id = 5, null, 'en') as lang", "'x' as language")
+    queries = items.unionByName(spark.createDataFrame([(3, "word word"), (3, "word"), (4, "the")], items.schema))
+    index = ranked_search.build_index(docs)
+    assert index.documents == docs.where("text rlike '[^\\\\s]'").count()
+    best = [tuple(r) for r in ranked_search.search(index, queries).orderBy("item_id", "rank").collect()]
+    assert [x[:3] for x in best if x[0] == 3] == [(3, 1, 8)]
+    assert {x[2] for x in best if x[0] == 4} == {5, 6, 7, None}
+    assert ranked_search.search(index, queries.limit(0)).count() == 0
+    assert ranked_search.search(ranked_search.build_index(docs.limit(0)), queries).count() == 0
+
+    one = languages.learn(docs)
+    found, name = languages.find_languages(docs, one)
+    assert name == "language_" and found.count() == docs.count()
+    assert {(r.text is None or not r.text.strip(), r[name].lang) for r in found.collect()} == {(True, "und"), (False, "en")}
+    none, name = languages.find_languages(docs, languages.learn(docs.limit(0)))
+    assert {r[name].lang for r in none.collect()} == {"und"}
+
+    common = phrases.collocations(docs).collect()
+    assert {r.lang for r in common} <= {"en", "und"} and ("word word word", 2998) in {(r.phrase, r.a) for r in common}
+    assert phrases.collocations(docs.limit(0)).count() == 0
