@@ -54,13 +54,10 @@ def test_pairs_bound_tighter_than_single_terms(spark):
     """Two terms that never meet cannot add up to the sum of their maxima."""
     texts = ["a a a a b", "b b b b", "a", "c d"] * 3
     index = ranked_search.build_index(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1))
-    row = index.blocks.first()
-    block = ranked_search.Block(*(ranked_search.pa.array(row[c]) for c in (
-        "terms", "holding", "places", "impacts", "highest", "frequent", "joint")), len(row.doc_ids))
-    a, b = row.terms.index("a"), row.terms.index("b")
-    weights = {r.term: math.floor(1000 * math.log((2 * 12 + 2) / (2 * r.holding + 1))) for r in index.terms.collect()}
-    alone = weights["a"] * row.highest[a] + weights["b"] * row.highest[b]
-    assert 0 < block.bounds([a, b], [weights["a"], weights["b"]], [1, 1])[0] < alone
+    rows = index.postings.where("term in ('a', 'b')").orderBy("term").toArrow()
+    weights = [math.floor(1000 * math.log((2 * 12 + 2) / (2 * len(places) + 1))) for places in rows["places"]]
+    alone = sum(w * highest for w, highest in zip(weights, rows["highest"].to_pylist()))
+    assert 0 < ranked_search.Postings(rows).bounds([0, 1], weights, [1, 1])[0] < alone
 
 
 #: Syllables of four made-up languages; the first two and the last two are alike.

@@ -1,23 +1,25 @@
 """Ranked search over documents: the best of them for each of many queries.
 
-An inverted index is built once, in blocks of documents that each stand in one row.
-Besides every term's highest impact on a score, a block keeps the highest joint impact
-of each pair of the corpus's most frequent terms.  Search is MaxScore: terms are taken
-in order of what they can add, and once the rest together cannot lift a document among
-the best, only documents met so far are looked up in it.  The rest is made up of
-frequent terms, whose maxima seldom fall on one document; the bounds of pairs know
-that, and end the long lists earlier than the sum of the terms' own maxima would.
+The inverted index is a table with a row for each term of each block of documents: which
+of them hold it, and its impact on their scores.  The rows of the corpus's most frequent
+terms also keep a list of joint impacts, the highest that the term reaches together
+with each other frequent one.  Search joins the queries' terms to the index and runs
+MaxScore in each block: terms are taken in order of what they can add, and once the rest
+together cannot lift a document among the best, only documents met so far are looked up
+in it.  The rest is made up of frequent terms, whose maxima seldom fall on one document;
+the joint impacts know that, and end the long lists earlier than the sum of the terms'
+own maxima would.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,28 +32,28 @@ FREQUENT = 64
 #: Queries that a task works on at once.
 TOGETHER = 500
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+POSTINGS = "block bigint, term string, places array<int>, impacts array<bigint>, highest bigint, number int, joint array<bigint>"
 
 
 @dataclass(frozen=True)
 class Index:
-    """Blocks of documents with their terms, the corpus's terms with document counts, and its size."""
+    """Terms of each block of documents, the documents of each block, document counts of terms, and the corpus's size."""
 
+    postings: DataFrame
     blocks: DataFrame
     terms: DataFrame
     documents: int
-    length: int
-
-
-def _row(*columns: pa.Array | np.ndarray) -> list[pa.Array]:
-    """Each array as a column of one row that holds it as a list."""
-    return [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c if isinstance(c, pa.Array) else pa.array(c)) for c in columns]
 
 
 def _weight(documents: int, holding: Column) -> Column:
     return F.floor(1000 * F.log(F.lit(2.0 * documents + 2) / (2 * holding + 1)))
 
 
-def postings(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.astype(np.int32)))
+
+
+def occurrences(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """Lengths of texts in terms, their distinct terms, and how many texts hold each: which, and how often."""
     lists = pc.split_pattern(pa.array([t.translate(WORD_BYTES) for t in texts], pa.binary()), " ")
     coded = lists.flatten().dictionary_encode()
@@ -65,6 +67,18 @@ def postings(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray, np.n
             both % len(texts), times)
 
 
+def pair_up(postings: pa.Table, weights: dict[str, int]) -> pa.Table:
+    """One block's rows of frequent terms with the highest joint impact of each two, weighted, alone or together."""
+    number = {term: k for k, term in enumerate(weights)}
+    rows = [number[t] for t in postings["term"].to_pylist()]
+    places = [x.values.to_numpy() for x in postings["places"]]
+    table = np.zeros((len(weights), 1 + max(int(p[-1]) for p in places)), np.int64)
+    for k, place, impacts in zip(rows, places, postings["impacts"]):
+        table[k, place] = weights[[*weights][k]] * impacts.values.to_numpy()
+    joint = [(table + table[k]).max(axis=1) for k in rows]
+    return postings.append_column("number", pa.array(rows, pa.int32())).append_column("joint", pa.array(joint, pa.list_(pa.int64())))
+
+
 def build_index(docs: DataFrame) -> Index:
     """An index of all rows of ``docs`` by the terms of ``text``, written to the session's shared folder.
 
@@ -75,112 +89,94 @@ def build_index(docs: DataFrame) -> Index:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch, texts in arrow.chunks(batches, 1):
             order = pc.sort_indices(batch.column(0))
-            lengths, terms, holding, places, times = postings([texts[i] for i in order.to_pylist()])
-            lists = _row(batch.column(0).take(order), lengths, terms, holding, places.astype(np.int32), times.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([*lists, pa.array([np.count_nonzero(lengths)]), pa.array([lengths.sum()])], [
-                "doc_ids", "lengths", "terms", "holding", "places", "times", "documents", "length"])
+            lengths, terms, holding, places, times = occurrences([texts[i] for i in order.to_pylist()])
+            lists = [_lists(x, holding) for x in (places, times, lengths[places])]
+            doc_ids = pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), batch.column(0).take(order))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block] * len(terms), pa.int64()), terms, *lists, pa.nulls(len(terms), doc_ids.type)],
+                ["block", "term", "places", "times", "lengths", "doc_ids"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([None], pa.string()), pa.nulls(1, lists[0].type), pa.nulls(1, lists[0].type),
+                 _lists(lengths, np.array([len(lengths)])), doc_ids], ["block", "term", "places", "times", "lengths", "doc_ids"])
+            block += 1
 
     raw = materialize(docs.select("doc_id", "text").mapInArrow(
-        read, f"doc_ids array<{kind}>, lengths array<bigint>, terms array<string>, holding array<bigint>, places array<int>, "
-              "times array<int>, documents bigint, length bigint"), "postings")
-    documents, length = (x or 0 for x in raw.agg(F.sum("documents"), F.sum("length")).first())
-    terms = materialize(
-        raw.select(F.explode(F.arrays_zip("terms", "holding")).alias("x")).groupBy(F.col("x.terms").alias("term"))
-        .agg(F.sum("x.holding").alias("holding")), "terms")
-    frequent = {r[0]: r[1] for r in terms.orderBy(F.desc("holding"), "term").limit(FREQUENT)
-                .select("term", _weight(documents, F.col("holding"))).collect()}
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, weights = pa.array([*frequent], pa.string()), np.array([*frequent.values()], np.int64)
-        for batch in batches:
-            for row in range(len(batch)):
-                doc_ids, lengths, terms, holding, places, times = (batch.column(i)[row].values for i in range(6))
-                lengths, holding, places, times = (x.to_numpy().astype(np.int64) for x in (lengths, holding, places, times))
-                mass = 75 + 25 * lengths * documents // max(length, 1)
-                impacts = 1_000_000_000 * times // (1000 * times + 12 * mass[places])
-                ends = np.cumsum(holding)
-                highest = np.maximum.reduceat(impacts, ends - holding) if len(impacts) else impacts
-                table = np.zeros((len(names), len(doc_ids)), np.int64)
-                for k, at in enumerate(pc.index_in(names, terms).to_pylist()):
-                    if at is not None:
-                        part = slice(ends[at] - holding[at], ends[at])
-                        table[k, places[part]] = weights[k] * impacts[part]
-                joint = [(table + one).max(axis=1, initial=0) for one in table]
-                lists = _row(doc_ids, terms, holding, places.astype(np.int32), impacts.astype(np.int32),
-                             highest, names, np.concatenate([np.zeros(0, np.int64), *joint]))
-                yield pa.RecordBatch.from_arrays(lists, [
-                    "doc_ids", "terms", "holding", "places", "impacts", "highest", "frequent", "joint"])
-
-    blocks = materialize(raw.select("doc_ids", "lengths", "terms", "holding", "places", "times").mapInArrow(
-        rate, f"doc_ids array<{kind}>, terms array<string>, holding array<bigint>, places array<int>, impacts array<int>, "
-              "highest array<bigint>, frequent array<string>, joint array<bigint>"), "index")
-    return Index(blocks, terms, documents, length)
-
-
-class Block:
-    """One block of an index, ready for search."""
-
-    def __init__(self, terms: pa.Array, holding: pa.Array, places: pa.Array, impacts: pa.Array, highest: pa.Array,
-                 frequent: pa.Array, joint: pa.Array, size: int):
-        self.terms, self.size = terms, size
-        self.ends = np.cumsum(holding.to_numpy())
-        self.starts = self.ends - holding.to_numpy()
-        self.places, self.impacts, self.highest = (x.to_numpy() for x in (places, impacts, highest))
-        self.joint = joint.to_numpy().reshape(len(frequent), -1)
-        self.pair_row = {at: k for k, at in enumerate(pc.index_in(frequent, terms).to_pylist()) if at is not None}
-
-    def bounds(self, terms: list[int], weights: list[int], times: list[int]) -> list[int]:
+        read, f"block bigint, term string, places array<int>, times array<int>, lengths array<int>, doc_ids array<{kind}>"), "occurrences")
+    blocks = raw.where("term is null").select("block", "doc_ids", "lengths")
+    documents, length = (x or 0 for x in blocks.agg(
+        F.sum(F.size(F.array_remove("lengths", 0))), F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n))).first())
+    terms = materialize(raw.where("term is not null").groupBy("term").agg(F.sum(F.size("places")).alias("holding")), "terms")
+    weights = {r[0]: r[1] for r in terms.orderBy(F.desc("holding"), "term").limit(FREQUENT)
+               .select("term", _weight(documents, F.col("holding"))).collect()}
+
+    impact = f"""zip_with(times, lengths, (t, n) ->
+        (1000000000L * t) div (1000L * t + 12 * (75 + (25L * n * {documents}L) div {max(length, 1)}L)))"""
+    rated = raw.where("term is not null").select("block", "term", "places", F.expr(impact).alias("impacts"))
+    rated = rated.withColumn("highest", F.array_max("impacts"))
+    common = F.col("term").isin(*weights)
+    pairs = rated.where(common).groupBy("block").applyInArrow(lambda rows: pair_up(rows, weights), POSTINGS)
+    postings = rated.where(~common).withColumns({"number": F.lit(None).cast("int"), "joint": F.lit(None).cast("array<bigint>")})
+    return Index(materialize(postings.unionByName(pairs), "postings"), blocks.select("block", "doc_ids"), terms, documents)
+
+
+class Postings:
+    """The rows of one block that some queries ask for."""
+
+    def __init__(self, rows: pa.Table):
+        places, impacts, joint = (rows[c].combine_chunks() for c in ("places", "impacts", "joint"))
+        self.ends = np.cumsum(places.value_lengths().to_numpy())
+        self.starts = np.concatenate([[0], self.ends[:-1]])
+        self.places, self.impacts, self.highest = places.flatten().to_numpy(), impacts.flatten().to_numpy(), rows["highest"].to_numpy()
+        self.size = int(self.places.max()) + 1
+        self.number = rows["number"].to_pylist()
+        self.joint = {k: joint[row].values for row, k in enumerate(self.number) if k is not None}
+
+    def bounds(self, rows: list[int], weights: list[int], times: list[int]) -> list[int]:
         """What the terms from each place on can add to a score at most, alone or in neighbouring pairs."""
-        rest = [0] * (len(terms) + 1)
-        for i in reversed(range(len(terms))):
-            rest[i] = rest[i + 1] + weights[i] * int(self.highest[terms[i]])
-            if i + 1 < len(terms):
-                a, b = (self.pair_row.get(t) for t in terms[i:i + 2])
+        rest = [0] * (len(rows) + 1)
+        for i in reversed(range(len(rows))):
+            rest[i] = rest[i + 1] + weights[i] * times[i] * int(self.highest[rows[i]])
+            if i + 1 < len(rows):
+                a, b = (self.number[r] for r in rows[i:i + 2])
                 if a is not None and b is not None:
-                    rest[i] = min(rest[i], rest[i + 2] + max(times[i:i + 2]) * int(self.joint[a, b]))
+                    rest[i] = min(rest[i], rest[i + 2] + max(times[i:i + 2]) * self.joint[a][b].as_py())
         return rest
 
-    def best(self, terms: np.ndarray, weights: np.ndarray, times: np.ndarray, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of up to ``k`` documents that reach ``floor``, highest first, equal ones in order of place."""
-        weights = weights * times
-        order = np.argsort(-weights * self.highest[terms], kind="stable")
-        terms, weights, times = (x[order].tolist() for x in (terms, weights, times))
-        rest = self.bounds(terms, weights, times)
-        scores, met = np.zeros(self.size, np.int64), None
-        for i, (term, weight) in enumerate(zip(terms, weights)):
-            part = slice(self.starts[term], self.ends[term])
+    def best(self, rows: np.ndarray, weights: np.ndarray, times: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the ``k`` best documents, highest first, equal ones in order of place."""
+        order = np.argsort(-weights * times * self.highest[rows], kind="stable")
+        rows, weights, times = (x[order].tolist() for x in (rows, weights, times))
+        rest = self.bounds(rows, weights, times)
+        scores, met, floor = np.zeros(self.size, np.int64), None, 1
+        for i, (row, weight, n) in enumerate(zip(rows, weights, times)):
+            places, impacts = (x[self.starts[row]:self.ends[row]] for x in (self.places, self.impacts))
             if met is None and rest[i] < floor:
                 met = np.flatnonzero(scores)
             if met is None:
-                scores[self.places[part]] += weight * self.impacts[part].astype(np.int64)
+                scores[places] += weight * n * impacts
                 if self.size > k:
                     floor = max(floor, int(np.partition(scores, -k)[-k]))
                 continue
             met = met[scores[met] + rest[i] >= floor]
-            if not len(met):
-                break
-            places = self.places[part]
             at = np.minimum(np.searchsorted(places, met), len(places) - 1)
             same = places[at] == met
-            scores[met[same]] += weight * self.impacts[part][at[same]].astype(np.int64)
+            scores[met[same]] += weight * n * impacts[at[same]]
         met = np.flatnonzero(scores >= floor) if met is None else met[scores[met] >= floor]
         met = met[np.lexsort((met, -scores[met]))][:k]
         return met, scores[met]
 
 
 def _queries(items: DataFrame, index: Index) -> DataFrame:
-    """Rows of up to about ``TOGETHER`` queries with their terms' weights and repeats."""
+    """Terms of the queries with the items that ask for them, in parts of about ``TOGETHER`` items."""
     runs = F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     terms = (items.select("item_id", "text").distinct().select("item_id", F.explode(runs).alias("term")).where("term != ''")
              .groupBy("item_id", "term").agg(F.count("*").alias("times")))
-    weighted = terms.join(index.terms, "term").groupBy("item_id").agg(F.collect_list(F.struct(
-        "term", _weight(index.documents, F.col("holding")).alias("weight"), "times")).alias("terms"))
-    weighted = materialize(weighted, "queries")
-    parts = weighted.count() // TOGETHER + 1
-    return materialize(weighted.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(parts))).agg(
-        F.collect_list(F.struct("item_id", "terms")).alias("queries")).select("queries"), "query-blocks")
+    parts = items.count() // TOGETHER + 1
+    return materialize(terms.join(index.terms, "term").groupBy(F.pmod(F.xxhash64("item_id"), F.lit(parts)).alias("part"), "term").agg(
+        F.collect_list(F.struct("item_id", _weight(index.documents, F.col("holding")).alias("weight"), "times")).alias("asked")), "queries")
 
 
 def search(index: Index, items: DataFrame, k: int = 20) -> DataFrame:
@@ -190,36 +186,27 @@ def search(index: Index, items: DataFrame, k: int = 20) -> DataFrame:
     without known terms, null and empty ones among them, are absent.  Repeated items
     count once; different texts under one item_id are one query.
     """
-    kind, doc_kind = items.schema["item_id"].dataType.simpleString(), index.blocks.schema["doc_ids"].dataType.elementType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached: dict = defaultdict(lambda: np.zeros(0, np.int64))
-        for batch in batches:
-            for row in range(len(batch)):
-                doc_ids, *lists, queries = (c[row].values for c in batch.columns)
-                block = Block(*lists, len(doc_ids))
-                entries = queries.field("terms")
-                ends = np.cumsum(entries.value_lengths().to_numpy()).tolist()
-                flat = entries.flatten()
-                known = pc.index_in(flat.field("term"), block.terms).fill_null(-1).to_numpy()
-                weights, times = (flat.field(f).to_numpy() for f in ("weight", "times"))
-                rows, places, scores = [], [], []
-                for i, (item, start, end) in enumerate(zip(queries.field("item_id").to_pylist(), [0, *ends], ends)):
-                    here = np.flatnonzero(known[start:end] >= 0) + start
-                    before = reached[item]
-                    floor = max(1, int(before[0])) if len(before) == k else 1
-                    at, score = block.best(known[here], weights[here], times[here], k, floor)
-                    reached[item] = np.sort(np.concatenate([before, score]))[-k:]
-                    rows += [i] * len(at)
-                    places.append(at)
-                    scores.append(score)
-                yield pa.RecordBatch.from_arrays(
-                    [queries.field("item_id").take(pa.array(rows, pa.int64())), doc_ids.take(pa.array(np.concatenate(places))),
-                     pa.array(np.concatenate(scores))], ["item_id", "doc_id", "score"])
-
-    found = index.blocks.crossJoin(_queries(items, index)).mapInArrow(run, f"item_id {kind}, doc_id {doc_kind}, score bigint")
+    def best(rows: pa.Table) -> pa.Table:
+        postings, asked = Postings(rows), rows["asked"].combine_chunks()
+        row = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
+        asked = asked.flatten()
+        ids = asked.field("item_id").dictionary_encode("encode")
+        weights, times = (asked.field(f).to_numpy() for f in ("weight", "times"))
+        order = np.argsort(ids.indices.to_numpy(), kind="stable")
+        ends = np.cumsum(np.bincount(ids.indices.to_numpy()))
+        found = [postings.best(row[part], weights[part], times[part], k) for part in np.split(order, ends[:-1])]
+        item = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
+        return pa.table({"item_id": ids.dictionary.take(pa.array(item)), "block": pa.array([rows["block"][0].as_py()] * len(item), pa.int64()),
+                         "place": np.concatenate([at for at, _ in found]).astype(np.int32), "score": np.concatenate([x for _, x in found])})
+
+    kind = items.schema["item_id"].dataType.simpleString()
+    found = (index.postings.join(_queries(items, index), "term").groupBy("block", "part")
+             .applyInArrow(best, f"item_id {kind}, block bigint, place int, score bigint"))
+    scores = Window.partitionBy("item_id").orderBy(F.desc("score"))
+    found = found.withColumn("rank", F.rank().over(scores)).where(F.col("rank") <= k).drop("rank")
+    named = found.join(index.blocks, "block").select("item_id", "score", F.get("doc_ids", F.col("place")).alias("doc_id"))
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("item_id", "rank", "doc_id", "score"))
 
 
