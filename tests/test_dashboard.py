@@ -8,6 +8,7 @@ from tickwise.functions.schemas import EXCHANGES
 from tickwise.operators import boards, history, panels
 from tickwise.plans import dashboard
 from tickwise.sources import tables
+from tickwise.sources.manifest import read_kind
 
 
 def _rows(df, cols):
@@ -61,6 +62,6 @@ def test_refreshing_twice_keeps_one_snapshot_per_refresh(spark, small_dir, scrat
     kept = sorted(r["refresh_id"] for r in hist.select("refresh_id").distinct().collect())
     last_ten = {r["refresh_id"] for r in log[-10:]}
     assert set(kept) <= last_ten
-    stamped = spark.read.parquet(f"{scratch_dir}/refreshes").select("refresh_id").distinct().count()
-    assert stamped == len(log)
+    stamped = read_kind(spark, scratch_dir, "refreshes", dashboard.REFRESH_SCHEMA)
+    assert sorted(r["refresh_id"] for r in stamped.collect()) == sorted(last_ten)
     assert hist.groupBy("refresh_id", "id").count().filter("count > 1").isEmpty()

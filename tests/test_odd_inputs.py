@@ -8,7 +8,7 @@ from tickwise.functions.schemas import ASSETS, MESSAGE_SCHEMA
 from tickwise.operators import decode, ingest
 from tickwise.operators.health import round_summaries
 from tickwise.operators.panels import exchange_market_share, fill_board
-from tickwise.sources.store import write_batch
+from tickwise.sources.store import read_store, write_batch
 from tickwise.sources.tables import SCHEMAS
 from tickwise.streaming.window_stream import print_windows
 
@@ -78,10 +78,30 @@ def test_filling_keeps_nan(spark):
 def test_batches_of_one_second_get_different_ids(spark, scratch_dir):
     for batch_id in range(4):
         write_batch(spark.range(30), batch_id, f"{scratch_dir}/store")
-    ids = [r[0] for r in spark.read.parquet(f"{scratch_dir}/store").select("_id").collect()]
+    ids = [r[0] for r in read_store(spark, f"{scratch_dir}/store", "_id string").collect()]
     assert len(set(ids)) == 120 and {len(i) for i in ids} == {24}
 
 
 def test_every_changed_window_is_printed(spark, capsys):
     print_windows(spark.range(1000, 1075), 3)
     assert len(capsys.readouterr().out.splitlines()) == 76
+
+
+def test_a_cut_off_tail_is_no_message(spark):
+    """Made-up payloads that close something they never opened, and good ones that look alike."""
+    bad = ['{"id":"a"}]}', '{"id":"a"}] [{"id":"b"}', '{"id":"a"}} {"id":"b"}', '{"id":"a"},{"id":"b"}']
+    good = ['{"id":"a","x":{"y":[1]}}', '{"id":"a","x":"}]} ["} ', '{"id":"a"}']
+    rows = [("t", 0, i, None, 0, None, p.encode()) for i, p in enumerate(bad + good)]
+    ticks = decode.decode_messages(spark.createDataFrame(rows, SCHEMAS["asset_messages"]), ASSETS)
+    assert [r.id for r in ticks.collect()] == [None] * len(bad) + ["a"] * len(good)
+    bodies = ['{"data":[{"id":"a"}]}]}', '{"data":[{"id":"a"}]}] [{"data":[]}', '{"data":[{"id":"a"}]}']
+    log = spark.createDataFrame([(i, "assets", "u", None, None, 200, b) for i, b in enumerate(bodies)], SCHEMAS["poll_log"])
+    assert [r.poll_id for r in ingest.unpack_responses(log).collect()] == [2]
+    assert [r.outcome for r in ingest.classify_responses(log).orderBy("poll_id").collect()] == ["bad_body", "bad_body", "accepted"]
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    body = '{"data":[{"id":1.10,"symbol":1e5,"rank":3,"priceUsd":2.50},{"id":"b","priceUsd":"1"}]}'
+    log = spark.createDataFrame([(1, "assets", "u", None, None, 200, body)], SCHEMAS["poll_log"])
+    typed = ingest.type_records(ingest.route_records(ingest.explode_records(log)), ASSETS).orderBy("pos").collect()
+    assert [(r.id, r.symbol, r.rank, r.priceUsd) for r in typed] == [("1.10", "1e5", 3, 2.5), ("b", None, None, 1.0)]

@@ -12,8 +12,8 @@ from tickwise.functions.schemas import ASSETS, MESSAGE_SCHEMA
 from tickwise.plans import streams, topics
 from tickwise.sources.store import read_store, write_batch
 from tickwise.streaming.window_stream import (
+    DroppedRows,
     read_topic,
-    rows_dropped_by_watermark,
     start_preview,
     start_window_store,
 )
@@ -49,11 +49,15 @@ def test_late_ticks_follow_the_previous_watermark(spark, scratch_dir):
     _write_batches(spark, f"{scratch_dir}/src", batches)
     store, cp = f"{scratch_dir}/store", f"{scratch_dir}/cp"
     topic = read_topic(spark, f"{scratch_dir}/src/*/*.parquet", max_files_per_trigger=1)
+    dropped = DroppedRows()
+    spark.streams.addListener(dropped)
     query = start_window_store(spark, topic, ASSETS, store, cp, trigger={"availableNow": True})
     query.awaitTermination()
+    time.sleep(2)
+    spark.streams.removeListener(dropped)
     # The late ticks at 2 s and 7 s fall in two already closed windows; rows are
     # merged per window before the state store, so two rows are dropped.
-    assert rows_dropped_by_watermark(query) == 2
+    assert dropped.of(query) == 2
     prices, rows = _store_prices(spark, store)
     assert prices == {-5: 10.0, 0: 15.0, 5: 35.0, 65: 35.0, 70: 35.0}
     by_end = sorted(rows, key=lambda r: r["window_end"])
@@ -66,14 +70,15 @@ def test_restart_resumes_without_loss_or_duplicates(spark, scratch_dir):
     first = [[(s, float(s)) for s in range(0, 40)], [(s, float(s)) for s in range(40, 120)]]
     _write_batches(spark, src, first)
     store, cp = f"{scratch_dir}/store", f"{scratch_dir}/cp"
-    streams.run_window_store(spark, src, ASSETS, store, cp, max_files_per_trigger=1)
+    topic = f"{src}/*/*.parquet"
+    assert streams.run_window_store(spark, topic, ASSETS, store, cp, max_files_per_trigger=1).count() > 0
     more = f"{src}/batch-900"
     rows = [("market.assets", 0, 10_000 + s, T0 + dt.timedelta(seconds=s), 0, None,
              json.dumps({"id": "k", "priceUsd": float(s)}).encode()) for s in range(120, 300)]
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(more)
-    resumed = streams.run_window_store(spark, src, ASSETS, store, cp).collect()
+    resumed = streams.run_window_store(spark, topic, ASSETS, store, cp).collect()
 
-    one_shot = streams.run_window_store(spark, src, ASSETS, f"{scratch_dir}/store2", f"{scratch_dir}/cp2").collect()
+    one_shot = streams.run_window_store(spark, topic, ASSETS, f"{scratch_dir}/store2", f"{scratch_dir}/cp2").collect()
     def key(r):
         return (r["window_start"], r["id"])
 

@@ -36,14 +36,24 @@ def ends_as_object(text: Column) -> Column:
     return text.rlike(r"\}\s*$")
 
 
+def is_one_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else.
+
+    It must be the only element of an array and the only member of an object: what
+    closes one of them too early, such as the tail of a cut response, does not fit the other.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    named = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), MEMBER_MAP)
+    return F.coalesce((F.size(listed) == 1) & (F.size(named) == 1), F.lit(False))
+
+
 def is_one_object(text: Column) -> Column:
     """True when the payload is one complete JSON object and nothing else.
 
     A flat record has one closing brace.  Only where there are more, text may follow
-    the object, and the payload is parsed as the content of an array to count.
+    the object, and that is looked into.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return ends_as_object(text) & F.when(text.rlike(r"(?s)\}.*\}"), F.coalesce(F.size(listed) == 1, F.lit(False))).otherwise(True)
+    return ends_as_object(text) & F.when(text.rlike(r"(?s)\}.*\}"), is_one_value(text)).otherwise(True)
 
 
 def checked_fields(parsed: Column, text: Column, feed: Feed) -> list[Column]:
@@ -99,7 +109,7 @@ def data_records(body: Column) -> Column:
     """The ``data`` array of a response body as an array of member maps.
 
     Null when the body is not one complete JSON object holding a ``data`` array:
-    it is parsed as the content of an array, which then must have one element.
+    it is parsed as the content of an array and as a member of an object, which then must have one element.
     The common case (every element an object) is parsed in a single pass; when
     some element is not an object the body is parsed element by element and
     such elements become null maps.
@@ -108,7 +118,8 @@ def data_records(body: Column) -> Column:
         parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<struct<data: array<{element}>>>")
         return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)).getField("data"))
 
-    return F.when(ends_as_object(body), F.coalesce(
+    named = F.from_json(F.concat(F.lit('{"x":'), body, F.lit("}")), MEMBER_MAP)
+    return F.when(ends_as_object(body) & (F.size(named) == 1), F.coalesce(
         data(MEMBER_MAP), F.transform(data("string"), lambda e: F.from_json(e, MEMBER_MAP))))
 
 

@@ -67,6 +67,11 @@ def latest_refreshes(refreshes: DataFrame, keep: int) -> DataFrame:
     return refreshes.orderBy(F.desc("refreshed_at"), F.desc("refresh_id")).limit(keep)
 
 
+def latest_snapshots(snapshots: DataFrame, keep: int) -> DataFrame:
+    """The same for recorded refreshes, which hold their time as ``snapshot_ts``."""
+    return snapshots.orderBy(F.desc("snapshot_ts"), F.desc("refresh_id")).limit(keep)
+
+
 def rows_for(store: DataFrame, refreshes: DataFrame, n: int = ASSET_BOARD_ROWS) -> DataFrame:
     """The store rows that boards at ``refreshes`` can hold, as a range of document ids.
 

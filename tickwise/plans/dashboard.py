@@ -3,7 +3,7 @@
 The dashboard refreshes every 10 seconds: it reads both boards once, adds
 the rescaled asset board, stamped with the refresh time, to a history that
 keeps the last 10 refreshes, and derives eight chart datasets.  Here the
-history is a table partitioned by refresh, so it survives restarts and is
+history is a table with a manifest, so it survives restarts and is
 shared by every reader, and past refreshes can be replayed from the store
 and the refresh log.
 """
@@ -15,11 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.schemas import ASSETS, EXCHANGES
+from tickwise.functions.schemas import ASSETS, EXCHANGES, REFRESH_LOG_SCHEMA
 from tickwise.operators import boards, history, panels, pricing
 from tickwise.plans.stores import EXCHANGE_BOARD_ROWS
-from tickwise.session import materialize, run_folder
+from tickwise.session import run_folder
 from tickwise.sources import tables
+from tickwise.sources.manifest import all_folders, publish, read_kind
+from tickwise.streaming.window_stream import file_pattern
 
 HISTORY_COLUMNS = ["refresh_id", "snapshot_ts", *ASSETS.board, "divisor"]
 HISTORY_SCHEMA = ("id string, rank smallint, symbol string, name string, supply double, "
@@ -28,30 +30,28 @@ HISTORY_SCHEMA = ("id string, rank smallint, symbol string, name string, supply
 REFRESH_SCHEMA = "snapshot_ts timestamp, refresh_id bigint"
 
 
-def append_snapshots(stamped: DataFrame, refreshes: DataFrame, history_dir: str) -> None:
-    """Append stamped boards, and their refreshes, to the history table.
+def append_snapshots(stamped: DataFrame, refreshes: DataFrame, history_dir: str, keep: int = history.HISTORY_LENGTH) -> None:
+    """Add stamped boards, and their refreshes, to the history table, which then holds the ``keep`` latest refreshes.
 
-    A refresh already in the table is skipped (boards and refreshes are
-    checked separately), so adding it again, or again after a failure
-    between the two writes, changes nothing.  Refreshes are recorded separately so that an empty board still
-    takes a place in the history.
+    A refresh already in the table is skipped, so adding it again, or again after a
+    failure, changes nothing.  Refreshes are recorded separately so that an empty board still
+    takes a place in the history.  Boards and refreshes are replaced together in one
+    step, and older data is deleted once no reader can still use it.
     """
     spark = stamped.sparkSession
-    base = history_dir.rstrip("/")
-    known_boards = tables.read_or_empty(spark, f"{base}/boards", HISTORY_SCHEMA).select("refresh_id").distinct()
-    stamped.join(known_boards, "refresh_id", "left_anti").write.mode("append") \
-        .partitionBy("refresh_id").parquet(f"{base}/boards")
-    known = tables.read_or_empty(spark, f"{base}/refreshes", REFRESH_SCHEMA).select("refresh_id")
-    refreshes.select("refresh_id", "snapshot_ts").join(known, "refresh_id", "left_anti").write.mode("append") \
-        .partitionBy("refresh_id").parquet(f"{base}/refreshes")
+    known = read_kind(spark, history_dir, "refreshes", REFRESH_SCHEMA)
+    listed = history.latest_snapshots(known.unionByName(
+        refreshes.select("snapshot_ts", "refresh_id").join(known.select("refresh_id"), "refresh_id", "left_anti")), keep)
+    boards_before = read_kind(spark, history_dir, "boards", HISTORY_SCHEMA)
+    rows = boards_before.unionByName(stamped.join(known.select("refresh_id"), "refresh_id", "left_anti"))
+    publish(spark, history_dir, refreshes=listed.coalesce(1),
+            boards=rows.join(F.broadcast(listed.select("refresh_id")), "refresh_id", "left_semi").coalesce(1))
 
 
 def read_history(spark: SparkSession, history_dir: str, keep: int = history.HISTORY_LENGTH) -> DataFrame:
     """The history: boards of the ``keep`` latest refreshes, oldest first."""
-    base = history_dir.rstrip("/")
-    refreshes = spark.read.schema(REFRESH_SCHEMA).parquet(f"{base}/refreshes")
-    kept = refreshes.orderBy(F.desc("snapshot_ts"), F.desc("refresh_id")).limit(keep).select("refresh_id")
-    rows = tables.read_or_empty(spark, f"{base}/boards", HISTORY_SCHEMA)
+    kept = history.latest_snapshots(read_kind(spark, history_dir, "refreshes", REFRESH_SCHEMA), keep).select("refresh_id")
+    rows = read_kind(spark, history_dir, "boards", HISTORY_SCHEMA)
     return rows.join(kept, "refresh_id", "left_semi").select(*HISTORY_COLUMNS)
 
 
@@ -72,7 +72,7 @@ def build_history(spark: SparkSession, store: DataFrame, refresh_log: DataFrame,
     """Replay the last ``keep`` refreshes into the history table and read it."""
     refs = history.latest_refreshes(refresh_log, keep)
     stamped = history.asset_board_replay(history.rows_for(store, refs), refs)
-    append_snapshots(stamped, refs.select("refresh_id", F.col("refreshed_at").alias("snapshot_ts")), history_dir)
+    append_snapshots(stamped, refs.select("refresh_id", F.col("refreshed_at").alias("snapshot_ts")), history_dir, keep)
     return read_history(spark, history_dir, keep)
 
 
@@ -82,6 +82,39 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
                          run_folder(spark, "asset-history"))
 
 
+def run_live_history(spark: SparkSession, store: DataFrame, refresh_source: str, history_dir: str, checkpoint_path: str,
+                     max_files_per_trigger: int = 1000) -> DataFrame:
+    """Keep the history table current from a log of refreshes that is read as a stream, and return it once the log is drained.
+
+    A rerun with the same checkpoint resumes where the last run stopped.
+    """
+    log = (spark.readStream.schema(REFRESH_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+           .parquet(file_pattern(spark, refresh_source)))
+
+    def add(batch: DataFrame, _: int) -> None:
+        build_history(batch.sparkSession, store, batch.persist(), history_dir)
+        batch.unpersist()
+
+    (log.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add)
+     .trigger(availableNow=True).start().awaitTermination())
+    return read_history(spark, history_dir)
+
+
+def live_history_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged refresh, whether the live history lists it, with how many rows, and whether any are still on disk."""
+    base = run_folder(spark, "live-history")
+    listed = run_live_history(spark, tables.asset_store(spark, data_dir), tables.table_path(data_dir, "refresh_log"),
+                              f"{base}/table", f"{base}/checkpoint")
+    refreshes = read_kind(spark, f"{base}/table", "refreshes", REFRESH_SCHEMA).select("refresh_id", F.lit(True).alias("listed"))
+    rows = listed.groupBy("refresh_id").agg(F.count("*").alias("listed_rows"))
+    on_disk = spark.read.schema(HISTORY_SCHEMA).parquet(*all_folders(spark, f"{base}/table")).filter("id is not null or divisor is not null")
+    return (tables.refresh_log(spark, data_dir).select("refresh_id", F.col("refreshed_at").alias("snapshot_ts"))
+            .join(refreshes, "refresh_id", "left").join(rows, "refresh_id", "left")
+            .join(on_disk.select("refresh_id", F.lit(True).alias("on_disk")).distinct(), "refresh_id", "left")
+            .select("refresh_id", "snapshot_ts", *(F.coalesce(c, F.lit(d)).alias(c) for c, d in (
+                ("listed", False), ("listed_rows", 0), ("on_disk", False)))).withColumn("listed_rows", F.col("listed_rows").cast("bigint")))
+
+
 def latest_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the latest-value panels show, as the dashboard sliced them."""
     return history.latest_slice(snapshot_history(spark, data_dir))
@@ -144,16 +177,21 @@ def _long(df: DataFrame, panel: str, label: str, value: str, pos: str | None = N
     )
 
 
+def _held(board: DataFrame) -> DataFrame:
+    """A board, of some hundred rows at most, as a table in the plan itself, so that no refresh leaves files behind."""
+    return board.sparkSession.createDataFrame(board.collect(), board.schema)
+
+
 def refresh_dashboard(spark: SparkSession, asset_store: DataFrame, exchange_store: DataFrame,
                       history_dir: str, refresh_id: int, refreshed_at: dt.datetime,
                       keep: int = history.HISTORY_LENGTH) -> dict[str, DataFrame]:
     """One timed refresh: read both boards once, advance the history, build panels.
 
-    Each board is computed once and written to the workspace, and the eight
-    datasets are derived from those copies and the history table.
+    Each board is computed once, and the eight datasets are derived from those copies
+    and the history table.
     """
-    ex_board = materialize(boards.board(exchange_store, EXCHANGES, EXCHANGE_BOARD_ROWS), "exchange-board")
-    as_board = materialize(boards.board(asset_store, ASSETS, history.ASSET_BOARD_ROWS), "asset-board")
+    ex_board = _held(boards.board(exchange_store, EXCHANGES, EXCHANGE_BOARD_ROWS))
+    as_board = _held(boards.board(asset_store, ASSETS, history.ASSET_BOARD_ROWS))
     filled = panels.fill_board(ex_board)
     stamp = F.lit(refreshed_at).cast("timestamp")
     stamped = pricing.screen_and_rescale(as_board).select(
@@ -161,7 +199,7 @@ def refresh_dashboard(spark: SparkSession, asset_store: DataFrame, exchange_stor
         *ASSETS.board, "divisor")
     refresh = spark.range(1).select(F.lit(refresh_id).cast("bigint").alias("refresh_id"),
                                     stamp.alias("snapshot_ts"))
-    append_snapshots(stamped, refresh, history_dir)
+    append_snapshots(stamped, refresh, history_dir, keep)
     hist = read_history(spark, history_dir, keep)
     latest = history.latest_slice(hist)
     return {

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
-from tickwise.operators import audits, boards, panels, pricing
+from tickwise.operators import audits, boards, panels, pricing, repair
 from tickwise.operators.decode import decode_messages
 from tickwise.operators.history import ASSET_BOARD_ROWS, SECONDS_PER_DAY
 from tickwise.operators.windows import window_aggregate
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.sources.store import day_dir, read_days, write_version
+from tickwise.sources.store import day_dir, read_days, read_store, replace_windows, write_version
 
 ADHOC_BOARD_ROWS = 200
 EXCHANGE_BOARD_ROWS = 200
@@ -144,6 +144,15 @@ def store_topic_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.unionByName(e)
 
 
+def asset_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset store with every window that its topic covers rebuilt, and what the topic no longer covers kept."""
+    messages, path = tables.asset_messages(spark, data_dir), run_folder(spark, "asset-store-repair")
+    windows, span = window_aggregate(decode_messages(messages, ASSETS), ASSETS), repair.covered_span(messages)
+    replace_windows(spark, path, ASSETS.store_schema,
+                    lambda _: repair.repaired(tables.asset_store(spark, data_dir), windows, ASSETS, span), span)
+    return read_store(spark, path, ASSETS.window_store_schema)
+
+
 def store_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and key: window starts missing between its first and last stored window."""
     a = audits.store_gaps(tables.asset_store(spark, data_dir), ASSETS)

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.sources.store import read_newest
+from tickwise.sources.manifest import read_kind
+from tickwise.sources.store import read_store
 from tickwise.streaming.window_stream import print_windows, read_topic, start_live_state, start_preview, start_window_store
 
 
@@ -23,7 +24,7 @@ def run_window_store(spark: SparkSession, topic_source: str, feed: Feed, store_p
     topic = read_topic(spark, topic_source, max_files_per_trigger=max_files_per_trigger)
     query = start_window_store(spark, topic, feed, store_path, checkpoint_path, trigger={"availableNow": True})
     query.awaitTermination()
-    return tables.read_or_empty(spark, store_path, feed.window_store_schema)
+    return read_store(spark, store_path, feed.window_store_schema)
 
 
 def _stream_job(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -76,7 +77,7 @@ def run_live_state(spark: SparkSession, topic_source: str, feed: Feed, table_pat
     """Drain a topic into the live table of newest messages and return it; a rerun resumes where this one ended."""
     topic = read_topic(spark, topic_source, max_files_per_trigger=max_files_per_trigger)
     start_live_state(topic, feed, table_path, checkpoint_path, trigger={"availableNow": True}).awaitTermination()
-    return read_newest(spark, table_path, T.StructType([*feed.record.fields, T.StructField("timestamp", T.TimestampType())]))
+    return read_kind(spark, table_path, "state", T.StructType([*feed.record.fields, T.StructField("timestamp", T.TimestampType())]))
 
 
 def live_asset_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tickwise.functions.payloads import decode_record
 from tickwise.functions.schemas import ASSETS, EXCHANGES, Feed
 from tickwise.functions.times import hour_of
-from tickwise.operators import audits, decode, prices
+from tickwise.operators import audits, decode, prices, repair
 from tickwise.operators import windows as win
 from tickwise.operators.windows import closed_windows, window_aggregate
 from tickwise.session import run_folder
 from tickwise.sources import tables
-from tickwise.sources.store import BACKFILL_BATCH_ID, read_store, write_batch
+from tickwise.sources.manifest import read_manifest
+from tickwise.sources.store import read_store, replace_windows
 
 
 def _both_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,14 +131,19 @@ def window_tick_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_windows(spark: SparkSession, messages: DataFrame, feed: Feed, store_path: str) -> DataFrame:
-    """Rebuild a store from a whole retained topic in one batch.
+    """Rebuild a store from a whole retained topic in one batch, and return it.
 
-    Every window is final because the input is complete.  The rows go to the
-    backfill partition (batch -1) with dynamic partition overwrite, so a
-    rerun, or a rerun after a failure part way, leaves the same store.
+    A store that no stream has filled then holds exactly the topic's windows, the last
+    ones included, since the input is complete.  In a streamed store only the windows that the topic covers
+    are rebuilt, and the stream goes on with the later ones.  Readers see the old or the
+    new store, and a rerun leaves the same one.
     """
     windows = window_aggregate(decode.decode_messages(messages, feed), feed)
-    write_batch(windows, BACKFILL_BATCH_ID, store_path)
+    if any(f.last >= 0 for f in read_manifest(spark, store_path).folders):
+        span = repair.covered_span(messages)
+        replace_windows(spark, store_path, feed.store_schema, lambda store: repair.repaired(store, windows, feed, span), span)
+    else:
+        replace_windows(spark, store_path, feed.store_schema, lambda _: repair.rebuilt(windows), None)
     return read_store(spark, store_path, feed.window_store_schema)
 
 

@@ -1,8 +1,9 @@
 """Writers for window stores and other tables this library owns.
 
-Stores are Parquet folders partitioned by ``batch_id``.  A micro-batch is
-written with dynamic partition overwrite, so replaying a batch after a
-failure replaces its rows instead of adding them again.  Compacted tables
+A store is a table with a manifest (see ``manifest``).  Each micro-batch adds a
+folder, and replaying a batch after a failure replaces that folder instead of adding
+another.  Small folders are merged into larger ones, and a backfill replaces rows
+while the stream goes on.  Compacted tables
 are written as numbered versions partitioned by window day; a reader takes
 each day's newest complete version, so an upsert rewrites only the days it
 touches and nothing is overwritten.
@@ -11,14 +12,21 @@ touches and nothing is overwritten.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.sources.tables import file_system, path_exists
+from tickwise.sources.manifest import Folder, commit, read_folders, read_kind, read_manifest, write_folder
+from tickwise.sources.tables import file_system
 
 BACKFILL_BATCH_ID = -1
+#: Folders of one size that are merged into one of the next.
+FAN_OUT = 16
+#: Level of a folder written by a backfill, which is not merged again.
+REBUILT = 99
 
 
 def document_ids(insert_second: int, batch_id: int = 0) -> Column:
@@ -35,23 +43,72 @@ def document_ids(insert_second: int, batch_id: int = 0) -> Column:
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> None:
-    """Replace the rows of micro-batch ``batch_id`` in the store at ``path``.
+    """Put the rows of micro-batch ``batch_id`` into the store at ``path``, in place of what it put there before.
 
-    Rows get a document id (``_id``) from the write time.  For a file store
-    the batch is one partition, written with dynamic partition overwrite.
-    Another ``fmt`` (such as a document database connector configured
-    through ``options``, which assigns its own ids) is appended to; such a
+    Rows get a document id (``_id``) from the write time.  Windows that a backfill has
+    made final are left out.  Another ``fmt`` (such as a document database connector
+    configured through ``options``, which assigns its own ids) is appended to; such a
     sink must itself make a replayed batch harmless, e.g. by keying
     documents on (key, window_start, batch_id).
     """
     tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if fmt == "parquet":
-        tagged = tagged.withColumn("_id", document_ids(int(time.time()), batch_id))
     if fmt != "parquet":
         tagged.write.format(fmt).options(**(options or {})).mode("append").save()
         return
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    spark = batch.sparkSession
+    tagged = tagged.withColumn("_id", document_ids(int(time.time()), batch_id))
+    while True:
+        seen = read_manifest(spark, path)
+        if any(f.level and f.first <= batch_id <= f.last for f in seen.folders):
+            return
+        rows = tagged
+        for start, end in seen.final:
+            rows = rows.filter(~F.coalesce(within(start, end), F.lit(False)))
+        folder = write_folder(rows, path, first=batch_id, last=batch_id)
+        others = [f for f in seen.folders if f.level or f.first != batch_id]
+        if commit(spark, path, seen.next([*others, folder])):
+            break
+    merge_folders(spark, path)
+
+
+def within(start: int, end: int) -> Column:
+    """Whether a window lies between two times in microseconds."""
+    return (F.unix_micros("window_start") >= start) & (F.unix_micros("window_end") <= end)
+
+
+def merge_folders(spark: SparkSession, path: str, fan_out: int = FAN_OUT) -> None:
+    """Merge the folders of ``fan_out`` micro-batches into one, so many of those into a larger one, and so on.
+
+    A store then has few folders, however many triggers fed it, and each row is
+    rewritten a few times only.  If another writer commits in between, merging waits for the next batch.
+    """
+    for level in range(20):
+        seen = read_manifest(spark, path)
+        small = [f for f in seen.folders if f.level == level and f.first >= 0]
+        if len(small) < fan_out:
+            return
+        rows = spark.read.parquet(*(f"{path.rstrip('/')}/{f.name}" for f in small)).hint("rebalance")
+        merged = write_folder(rows, path, first=min(f.first for f in small), last=max(f.last for f in small), level=level + 1)
+        if not commit(spark, path, seen.next([*(f for f in seen.folders if f not in small), merged])):
+            return
+
+
+def replace_windows(spark: SparkSession, path: str, schema: T.StructType, make: Callable[[DataFrame], DataFrame],
+                    span: tuple[int, int] | None) -> None:
+    """Replace a store's rows by ``make`` of them in one step, and make the windows within ``span`` final.
+
+    A stream that goes on afterwards adds no window within ``span`` again.
+    """
+    while True:
+        seen = read_manifest(spark, path)
+        folder = write_folder(make(read_folders(spark, path, list(seen.folders), schema)), path, level=REBUILT)
+        if commit(spark, path, seen.next([_covering(folder, seen.folders)], (*seen.final, *([span] if span else [])))):
+            return
+
+
+def _covering(folder: Folder, replaced: tuple[Folder, ...]) -> Folder:
+    """``folder`` as the place of all micro-batches in ``replaced``, whose replays then add nothing."""
+    return replace(folder, first=min((f.first for f in replaced), default=-1), last=max((f.last for f in replaced), default=-1))
 
 
 def store_writer(path: str, fmt: str = "parquet", options: dict[str, str] | None = None):
@@ -63,16 +120,14 @@ def store_writer(path: str, fmt: str = "parquet", options: dict[str, str] | None
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
-    """A store with an explicit schema (``batch_id`` stays a bigint)."""
+    """The store's current rows with an explicit schema; a store without rows is empty."""
     if fmt != "parquet":
         return spark.read.format(fmt).options(**(options or {})).schema(schema).load()
-    return spark.read.schema(schema).parquet(path)
+    return read_kind(spark, path, "rows", schema)
 
 
 def store_has_rows(spark: SparkSession, path: str) -> bool:
-    if not path_exists(spark, path):
-        return False
-    return not spark.read.parquet(path).isEmpty()
+    return not read_kind(spark, path, "rows", "batch_id bigint").isEmpty()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -140,9 +195,3 @@ def write_version(df: DataFrame, path: str, *partitions: str) -> str:
     target = version_path(path, (versions[-1] + 1) if versions else 1)
     df.write.partitionBy(*partitions).parquet(target)
     return target
-
-
-def read_newest(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """The newest complete version under ``path``, or an empty table."""
-    versions = complete_versions(spark, path)
-    return spark.read.schema(schema).parquet(version_path(path, versions[-1])) if versions else spark.createDataFrame([], schema)

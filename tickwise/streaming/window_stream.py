@@ -2,9 +2,8 @@
 
 One plan serves both feeds.  The store query runs in append mode, so a
 window is written once, when the watermark (newest record time minus the
-delay) passes its end; each micro-batch is tagged with its id and written
-with dynamic partition overwrite, so a batch replayed after a failure
-replaces its own rows.  The checkpoint keeps offsets and window state; a
+delay) passes its end; each micro-batch is tagged with its id and added to the
+store as a whole, so a batch replayed after a failure replaces its own rows.  The checkpoint keeps offsets and window state; a
 restart resumes from it.  A fresh checkpoint next to a non-empty store is
 refused, because batch ids would restart at 0 and overwrite old batches.
 Stored rows get document ids, so the board and replay operators read the
@@ -16,16 +15,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tickwise.functions.schemas import MESSAGE_SCHEMA, Feed
 from tickwise.operators.decode import decode_messages
 from tickwise.operators.windows import TICK_ORDER, WATERMARK_DELAY, window_aggregate
-from tickwise.sources.store import is_file, store_has_rows, store_writer, write_version
+from tickwise.sources.manifest import publish
+from tickwise.sources.store import is_file, store_has_rows, store_writer
 from tickwise.sources.tables import path_exists
 
 STORE_TRIGGER = "20 seconds"
 PREVIEW_TRIGGER = "2 seconds"
+#: Rows of a preview that are fetched together.
+PRINTED = 20_000
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -42,6 +44,11 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
+def file_pattern(spark: SparkSession, source: str) -> str:
+    """``source`` for a file stream, which lists a folder or a glob: a single file becomes a glob that matches only itself."""
+    return source[:-1] + "[" + source[-1] + "]" if is_file(spark, source) else source
+
+
 def read_topic(spark: SparkSession, source: str, fmt: str = "parquet",
                options: dict[str, str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic as a stream with the broker's columns.
@@ -55,11 +62,7 @@ def read_topic(spark: SparkSession, source: str, fmt: str = "parquet",
         return reader.format("kafka").load()
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_file(spark, source):
-        # A file stream source lists a folder or a glob; a single file is
-        # turned into a glob that matches only itself.
-        source = source[:-1] + "[" + source[-1] + "]"
-    return reader.schema(MESSAGE_SCHEMA).format(fmt).load(source)
+    return reader.schema(MESSAGE_SCHEMA).format(fmt).load(file_pattern(spark, source))
 
 
 def windowed_ticks(topic: DataFrame, feed: Feed, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -100,11 +103,11 @@ def start_window_store(
 
 def start_live_state(topic: DataFrame, feed: Feed, table_path: str, checkpoint_path: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Keep a table with the newest message of every key, one version per trigger.
+    """Keep a table with the newest message of every key, replaced in each trigger.
 
     Newest is by (timestamp, partition, offset), so a late message never replaces a newer
-    one.  The state is one row per key, and so is each version; a trigger replayed after a failure
-    adds an equal version.  Read the table with ``sources.store.read_newest``.
+    one.  The state is one row per key; a trigger replayed after a failure writes it
+    again.  Read the table with ``sources.manifest.read_kind``.
     """
     prefer_rocksdb_state(topic.sparkSession)
     fields = [f.name for f in feed.record.fields if f.name != feed.key] + ["timestamp"]
@@ -112,16 +115,24 @@ def start_live_state(topic: DataFrame, feed: Feed, table_path: str, checkpoint_p
     ticks = decode_messages(topic, feed).filter(F.col(feed.key).isNotNull())
     state = ticks.groupBy(feed.key).agg(newest).select(feed.key, "_row.*")
     writer = (state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(lambda batch, _: write_version(batch, table_path))
+              .foreachBatch(lambda batch, _: publish(batch.sparkSession, table_path, state=batch))
               .queryName(f"{feed.name}_live_state"))
     return writer.trigger(**(trigger or {"processingTime": PREVIEW_TRIGGER})).start()
 
 
 def print_windows(batch: DataFrame, batch_id: int) -> None:
-    """Print every row of a micro-batch in full; rows reach the driver one partition at a time."""
+    """Print every row of a micro-batch in full.
+
+    Rows reach the driver ``PRINTED`` or so at a time, each part with a Spark job of its
+    own, so that a small batch takes one job and a large one no more memory.
+    """
     print(f"Batch {batch_id}: {', '.join(batch.columns)}")
-    for row in batch.toLocalIterator():
-        print(*row, sep=" | ")
+    kept = batch.persist()
+    try:
+        for row in kept.coalesce(1 + kept.count() // PRINTED).toLocalIterator():
+            print(*row, sep=" | ")
+    finally:
+        kept.unpersist()
 
 
 def start_preview(
@@ -167,17 +178,29 @@ def start_feed_job(spark: SparkSession, topic_source: str, feed: Feed, store_pat
     return queries
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the window state rejected as too late, over the query's recent progress.
+class DroppedRows(StreamingQueryListener):
+    """Adds up the rows that each query's window state rejects as too late, however long it runs.
 
-    Late contributions are dropped without a side output; this count, from
-    the state operators' progress, is how a job reports them.  Ticks of one
-    window are merged map-side first, so it counts late (window, key) rows
-    per task rather than ticks.
+    Late contributions are dropped without a side output; the progress of the state
+    operators tells how many.  Ticks of one window are merged map-side first, so
+    these are late (window, key) rows per task rather than ticks.  Register it before
+    the queries start: ``spark.streams.addListener(dropped)``.  A query keeps its count
+    when it restarts from its checkpoint in the same session.
     """
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+
+    def __init__(self) -> None:
+        self.rows: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.rows.setdefault(str(event.id), 0)
+
+    def onQueryProgress(self, event) -> None:
+        late = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        self.rows[str(event.progress.id)] = self.rows.get(str(event.progress.id), 0) + late
+
+    def onQueryTerminated(self, event) -> None:
+        """The count stays."""
+
+    def of(self, query: StreamingQuery) -> int:
+        """Rows that ``query`` dropped in all triggers reported so far."""
+        return self.rows.get(str(query.id), 0)
