@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -28,6 +29,13 @@ def chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
                 start, size = end, 0
 
 
+def code_points(text: bytes, places: list[int]) -> list[int]:
+    """The numbers of the code points at byte ``places`` of a UTF-8 text, in one pass over it."""
+    if text.isascii():
+        return places
+    return np.searchsorted(np.flatnonzero(np.frombuffer(text, np.int8) >= -64), places).tolist()
+
+
 def with_result(docs: DataFrame, text: str, name: str, kind: str, result: pa.DataType,
                 make: Callable[[], Callable[[list[bytes]], list]]) -> DataFrame:
     """``docs`` with a column ``name`` of Spark type ``kind`` computed from the column ``text``.

@@ -40,6 +40,8 @@ FAMILIES = {
 UNKNOWN = "und"
 #: About so many documents of each language are learned from.
 SAMPLE = 1500
+#: Tasks that each step of training takes; the sample is small, and there are many steps.
+TASKS = 4
 #: Bits of a byte sequence's number, and bytes of a text that are counted at once.
 BITS, SLICE = 14, 1_000_000
 #: ASCII letters in lower case, other ASCII characters as blanks; the rest as it is.
@@ -131,7 +133,7 @@ def learn(known: DataFrame, sample: int = SAMPLE) -> Languages:
     rows = known.select("text", "lang").where("text is not null and lang is not null")
     share = rows.groupBy("lang").agg((sample / F.count("*")).alias("share"))
     chosen = rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * F.col("share"))
-    return Languages(materialize(chosen.select("lang", _vector("text").alias("features")), "languages"))
+    return Languages(materialize(chosen.select("lang", _vector("text").alias("features")).repartition(TASKS), "languages"))
 
 
 def find_languages(docs: DataFrame, languages: Languages) -> tuple[DataFrame, str]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from importlib import resources
 from itertools import repeat
@@ -158,14 +159,16 @@ class Index:
             return []
         places = [m.span() for m in WORD.finditer(text)]
         best: list[tuple] = []
+        taken: list[tuple[int, int]] = []
         for x in sorted(found):
-            if all(x[6] <= y[5] or x[5] >= y[6] for y in best):
+            at = bisect_left(taken, x[5:7])
+            if (at == 0 or taken[at - 1][1] <= x[5]) and (at == len(taken) or taken[at][0] >= x[6]):
+                taken.insert(at, x[5:7])
                 best.append(x)
-        out = []
-        for _, coverage, first, end, name, *_ in sorted(best, key=lambda x: x[2:4]):
-            start, stop = (len(text[:x].decode()) for x in (places[first][0], places[end - 1][1]))
-            out.append({"license": name, "coverage": -coverage, "start": start, "end": stop})
-        return out
+        best.sort(key=lambda x: x[2:4])
+        starts = arrow.code_points(text, [places[x[2]][0] for x in best])
+        ends = arrow.code_points(text, [places[x[3] - 1][1] for x in best])
+        return [{"license": x[4], "coverage": -x[1], "start": start, "end": end} for x, start, end in zip(best, starts, ends)]
 
 
 def find_licenses(docs: DataFrame, texts: dict[str, str] | None = None) -> tuple[DataFrame, str]:

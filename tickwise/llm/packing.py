@@ -36,7 +36,8 @@ REMEMBERED = 500_000
 class WordIds:
     """Token ids of texts under a vocabulary that never joins letters across white space.
 
-    Each distinct word is encoded once and then looked up.  Words of ASCII and
+    Each distinct word is encoded once and then looked up.  The vocabulary's special
+    tokens are words of their own wherever they stand.  Words of ASCII and
     Western European letters, nearly all of them, are merged by ``tiktoken`` from
     the vocabulary's own ranks, with a zero byte for the end of a word; all other
     words go through the tokenizer itself.
@@ -47,7 +48,8 @@ class WordIds:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.special = {t.content.encode(): t_id for t_id, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.marks = re.compile(b"|".join(map(re.escape, self.special)) or b"(?!)")
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(b): b for b in printable}
         letters |= {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
@@ -72,13 +74,15 @@ class WordIds:
             self.known[word] = data[start:end]
             start = end + 4
         for word, text, simple in zip(words, texts, latin):
-            if not simple:
+            if word in self.special:
+                self.known[word] = self.special[word].to_bytes(4, "little")
+            elif not simple:
                 self.known[word] = np.array(
                     self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text, each as an unsigned little-endian 32-bit number."""
-        split = [t.split() for t in texts]
+        split = [self.marks.sub(b" \\g<0> ", t).split() if b"<|" in t else t.split() for t in texts]
         words = [w for text in split for w in text]
         ids = [*map(self.known.get, words)]
         missing = [i for i, x in enumerate(ids) if x is None]

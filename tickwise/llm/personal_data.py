@@ -11,6 +11,7 @@ trained on the resulting probabilities, decides which proposals count.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,24 +47,53 @@ LABELERS = ["shape", "known", "context"]
 FEATURES = ["form", "left", "right"]
 
 
+def _totals(lengths: Column) -> Column:
+    """Running totals of an array, by carrying the array of those so far."""
+    none = F.expr("cast(array() as array<int>)")
+    return F.aggregate(lengths, none, lambda sums, x: F.concat(sums, F.array(x + F.coalesce(F.get(sums, F.size(sums) - 1), F.lit(0)))))
+
+
+def _running(lengths: Column) -> Column:
+    """Running totals of a long array: first within blocks of about as many numbers as there are blocks.
+
+    Carrying all totals would copy the square of their number; blocks are short to copy.
+    """
+    def joined(blocks: Column) -> Column:
+        before = _totals(F.transform(blocks, lambda b: F.get(b, F.size(b) - 1)))
+        return F.flatten(F.transform(blocks, lambda b, i: F.transform(
+            b, lambda x: x + F.when(i > 0, F.get(before, i - 1)).otherwise(0))))
+
+    size = F.ceil(F.sqrt(F.size(lengths))).cast("int")
+    blocks = F.transform(F.sequence(F.lit(1), F.size(lengths), size), lambda start: _totals(F.slice(lengths, start, size)))
+    return F.when(F.size(lengths) <= 1, lengths).otherwise(F.get(F.transform(F.array(blocks), joined), F.lit(0)))
+
+
 def _spans(text: Column, kind: str) -> Column:
-    """Matches of a kind's pattern as structs of ``start``, ``end`` (code points) and ``match``.
+    """Matches of a kind's pattern with their places and surroundings.
 
-    The pieces between the matches give their places: both are laid end to end.
+    Each is a struct of ``start``, ``end`` (code points), ``match``, ``before`` (up to ``NEAR``
+    characters, no further back than the match before this one) and ``after`` (one
+    character).  The pieces between the matches give the places: both are laid end to end.
     """
     pattern = PATTERNS[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    empty = F.expr("cast(array() as array<struct<start: int, end: int, match: string>>)")
-
-    def add(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.char_length(x["gap"])
-        end = start + F.char_length(x["match"])
-        return F.struct(end.alias("at"), F.concat(
-            acc["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match")))).alias("spans"))
-
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found,
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda acc: acc["spans"])
+    empty = F.expr("cast(array() as array<struct<start: int, end: int, match: string, before: string, after: string>>)")
+
+    def placed(x: Column) -> Column:
+        lengths = F.zip_with(F.slice(x["gaps"], F.lit(1), F.size(x["found"])), x["found"],
+                             lambda gap, match: F.char_length(gap) + F.char_length(match))
+        ends = F.get(F.transform(F.array(lengths), _running), F.lit(0))
+
+        def span(end: Column, i: Column) -> Column:
+            match, behind = F.get(x["found"], i), F.get(x["gaps"], i + 1)
+            before = F.concat(F.when(i > 0, F.get(x["found"], i - 1)).otherwise(""), F.get(x["gaps"], i))
+            after = F.when(behind != "", behind).otherwise(F.coalesce(F.get(x["found"], i + 1), F.lit("")))
+            return F.struct((end - F.char_length(match)).alias("start"), end.alias("end"), match.alias("match"),
+                            F.right(before, F.lit(NEAR)).alias("before"), F.left(after, F.lit(1)).alias("after"))
+
+        return F.transform(ends, span)
+
+    parts = F.array(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found")))
+    spans = F.get(F.transform(parts, placed), F.lit(0))
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: _holds(kind, s["match"]))).otherwise(empty)
 
 
@@ -84,10 +114,9 @@ def _holds(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _described(text: Column, kind: str, span: Column) -> Column:
+def _described(kind: str, span: Column) -> Column:
     """A span with the labelers' votes on it and its features for the classifier."""
-    match, start, end = span["match"], span["start"], span["end"]
-    before = F.substring(text, F.greatest(start - NEAR + 1, F.lit(1)), F.least(start, F.lit(NEAR)))
+    match, start, end, before = span["match"], span["start"], span["end"], span["before"]
     mail, card = F.lit(kind == "email") | match.rlike("[A-Za-z]"), F.lit(kind == "card")
     shape = F.lit(1) if kind != "proposed" else F.when(
         match.rlike("[A-Za-z]") | match.rlike(r"^\(?[2-9][0-9]{2}\)?[ .-]*[2-9][0-9]{2}[ .-]")
@@ -104,8 +133,8 @@ def _described(text: Column, kind: str, span: Column) -> Column:
         match.rlike("^[0-9]{3}-[0-9]{2}-"), "social").otherwise("national")
     return F.struct(
         F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), shape.alias("shape"), known.alias("known"),
-        context.alias("context"), form.alias("form"), side(F.substring(text, start, F.when(start > 0, 1).otherwise(0))).alias("left"),
-        side(F.substring(text, end + 1, F.lit(1))).alias("right"))
+        context.alias("context"), form.alias("form"), side(F.right(before, F.lit(1))).alias("left"),
+        side(span["after"]).alias("right"))
 
 
 def _odds(spans: DataFrame) -> dict[tuple[str, str], float]:
@@ -127,7 +156,7 @@ def find_personal_data(docs: DataFrame, carry: list[str]) -> tuple[DataFrame, st
     raw = {kind: corpus.free_name(docs, f"_{kind}") for kind in KINDS}
 
     def described(kind: str) -> Column:
-        return F.transform(raw[kind], lambda s: _described(text, kind, s))
+        return F.transform(raw[kind], lambda s: _described(kind, s))
 
     marked = docs.withColumns({column: _spans(text, kind) for kind, column in raw.items()})
     found = materialize(marked.select(*carry, F.concat(*map(described, KINDS)).alias(name)), "personal-data")

@@ -75,12 +75,8 @@ def search(text: bytes, keywords: ahocorasick.Automaton) -> list[dict]:
         found.append((start, KINDS.index("hex"), end))
         start = marks.find(b"0" * HEX_LEAST, end)
     found.sort()
-    if text.isascii():
-        place = int
-    else:
-        def place(at: int) -> int:
-            return len(text[:at].decode())
-    return [{"kind": KINDS[k], "start": place(a), "end": place(b)} for a, k, b in found]
+    starts, ends = (arrow.code_points(text, [x[i] for x in found]) for i in (0, 2))
+    return [{"kind": KINDS[k], "start": start, "end": end} for (_, k, _), start, end in zip(found, starts, ends)]
 
 
 def find_secrets(docs: DataFrame) -> tuple[DataFrame, str]:
