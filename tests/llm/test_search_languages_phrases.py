@@ -102,7 +102,7 @@ def counted(rows):
 def test_collocations(spark, monkeypatch, sieve):
     """Also with a sieve so small that it stops nothing."""
     monkeypatch.setattr(phrases, "SIEVE_BITS", max(sieve, 6))
-    monkeypatch.setattr("tickwise.llm.arrow.CHUNK", 20_000)
+    monkeypatch.setattr(phrases, "SHARD", 20_000)
     rng = random.Random(6)
     rows = [(rng.choice(["en", "fr", None]), prose(rng.randint(0, 60), 150).replace("the of", "New\tYork  City!")) for _ in range(150)]
     rows += [("en", None), ("en", ""), ("de", "a b"), ("xx", "\x1c é\xa0é, " * 12)]

@@ -17,14 +17,15 @@ cloudpickle.register_pickle_by_value(importlib.import_module(__package__))
 CHUNK = 4_000_000
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of ``batches`` holding about ``CHUNK`` bytes of text, with their texts as UTF-8 bytes (null: empty)."""
+def chunks(batches: Iterator[pa.RecordBatch], column: int, most: int | None = None) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of ``batches`` holding about ``most`` (default: ``CHUNK``) bytes of text, with their texts as UTF-8 bytes (null: empty)."""
+    most = most or CHUNK
     for batch in batches:
         texts = batch.column(column).cast(pa.binary()).to_pylist()
         start = size = 0
         for end, text in enumerate(texts, 1):
             size += len(text or b"")
-            if size >= CHUNK or end == len(texts):
+            if size >= most or end == len(texts):
                 yield batch.slice(start, end - start), [t or b"" for t in texts[start:end]]
                 start, size = end, 0
 

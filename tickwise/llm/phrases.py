@@ -27,6 +27,8 @@ from tickwise.llm import arrow, corpus
 from tickwise.session import materialize
 
 UNKNOWN = "und"
+#: Bytes of text that are indexed together.
+SHARD = 2_000_000
 #: Ends of pieces, which phrases do not cross, become line feeds; ASCII letters lower case; tabs blanks.
 MARKS = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)).lower()
 #: Bits of the sieve of frequent words and pairs (16 MB).  A fuller sieve lets more through, and results stay the same.
@@ -78,13 +80,14 @@ class Shard:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
-    """Shards of rows (lang, text), one for each language in some megabytes of text."""
-    for batch, texts in arrow.chunks(batches, 1):
+    """Shards of rows (lang, text), one for each language in about ``SHARD`` bytes of text."""
+    for batch, texts in arrow.chunks(batches, 1, SHARD):
         groups: dict[str, list[bytes]] = {}
         for language, text in zip(batch.column(0).to_pylist(), texts):
             groups.setdefault(language, []).append(text)
         for language, members in groups.items():
             yield language, Shard(members, language)
+        pa.default_memory_pool().release_unused()
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
