@@ -1,6 +1,7 @@
 """Shared passages, license texts and shards on small made-up tables."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 from tickwise.llm import licenses, shared_passages, sharding
 from tickwise.session import materialize, run_folder
@@ -43,6 +44,36 @@ def test_passage_whose_parts_stand_elsewhere_too(spark):
     assert (12, 11) in {(r.doc_id, r.ref_id) for r in shared_passages.find_passages(table(spark, texts)).collect()}
 
 
+def test_passages_whose_stretches_all_have_other_first_holders(spark):
+    texts, pairs = [], []
+    for case, size in enumerate([50, 51, 52, 52, 60, 60, 120, 120]):
+        passage = prose(800 + case, size).split()
+        stretches = range(0, size - 48) if size > 50 else (0, 1)
+        texts += [f"{prose(1000 + 100 * case + k, 70)} {' '.join(passage[k:k + 49])} {prose(2000 + 100 * case + k, 70)}" for k in stretches]
+        texts += [f"{prose(3000 + 2 * case + k, 70)} {' '.join(passage)} {prose(4000 + 2 * case + k, 70)}" for k in range(2)]
+        pairs.append((len(texts) - 1, len(texts) - 2))
+    refs = defaultdict(set)
+    for r in shared_passages.find_passages(table(spark, texts)).collect():
+        refs[r.doc_id].add(r.ref_id)
+    assert all(b in refs[a] or refs[a] & refs[b] for a, b in pairs)
+
+
+def test_every_shared_window_is_in_a_passage(spark):
+    rng = random.Random(5)
+    pieces = [prose(900 + k, rng.randint(20, 90)) for k in range(30)]
+    texts = [" ".join(rng.choice(pieces) for _ in range(6)) for _ in range(60)]
+    covered = defaultdict(set)
+    for r in shared_passages.find_passages(table(spark, texts)).collect():
+        covered[r.doc_id].update(range(r.start, r.end))
+    earlier = set()
+    for doc_id, text in enumerate(texts):
+        words = text.lower().split()
+        windows = [" ".join(words[i:i + 50]) for i in range(len(words) - 49)]
+        for i, window in enumerate(windows):
+            assert window not in earlier or covered[doc_id] >= set(range(i, i + 50)), (doc_id, i)
+        earlier.update(windows)
+
+
 def test_every_copy_of_a_passage_in_a_document(spark):
     passage = prose(700, 80)
     texts = [f"{prose(701, 90)} {passage}", f"{passage} {prose(702, 90)} {passage} {prose(703, 90)} {passage}"]
