@@ -34,6 +34,10 @@ MARKS = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in
 #: Bits of the sieve of frequent words and pairs (16 MB).  A fuller sieve lets more through, and results stay the same.
 SIEVE_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Parts into which hashes are dealt for counting, by bits above the 32 that are then left to tell them apart.
+PARTS = 1024
+#: Hashes that a task holds to add up equal ones before it hands them on.
+HELD = 2_000_000
 
 
 class Shard:
@@ -90,21 +94,48 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
         pa.default_memory_pool().release_unused()
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the words and pairs of each shard, with their counts."""
+def _hashed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of words and pairs, in one list for each part and count.
+
+    Counts from ``least`` on are as good as ``least``, so the lists are few and long, and
+    a hash takes little more than four bytes in the shuffle.
+    """
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def lists() -> pa.RecordBatch:
+        hashes, where = np.unique(np.concatenate([h for h, _ in held]) % np.uint64(PARTS << 32), return_inverse=True)
+        counts = np.bincount(where, np.concatenate([n for _, n in held])).astype(np.int64)
+        row = (hashes >> np.uint64(32)).astype(np.int64) * (least + 1) + np.minimum(counts, least)
+        order = np.argsort(row, kind="stable")
+        rows, starts = np.unique(row[order], return_index=True)
+        alike = pa.ListArray.from_arrays(
+            pa.array(np.append(starts, len(order)), pa.int32()), pa.array(hashes[order].astype(np.uint32).view(np.int32)))
+        held.clear()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(rows // (least + 1), pa.int32()), pa.array(rows % (least + 1)), alike], ["part", "n", "hashes"])
+
     for _, shard in _shards(batches):
         first, second, counts = shard.pairs()
         real = (first > 0) & (second > 0)
-        hashes = np.concatenate([shard.hashes[1:], shard.pair_hashes(first[real], second[real])])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(np.concatenate([shard.counts[1:], counts[real]]))], ["hash", "n"])
+        held.append((np.concatenate([shard.hashes[1:], shard.pair_hashes(first[real], second[real])]),
+                     np.concatenate([shard.counts[1:], counts[real]])))
+        if sum(len(n) for _, n in held) >= HELD:
+            yield lists()
+    if held:
+        yield lists()
 
 
 def _sieve(texts: DataFrame, least: int) -> bytes:
-    """One bit for each hash of a word or pair that occurs ``least`` times or more; others may share it."""
+    """One bit for each hash of a word or pair that occurs ``least`` times or more; others may share it.
+
+    Lists are dealt out by part, and the hashes in them counted where they arrive.
+    """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = F.col("hash").bitwiseAND((1 << SIEVE_BITS) - 1)
-    rows = (texts.mapInArrow(_hashed, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .groupBy(F.shiftright(bits, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits"))
+    rows = (texts.mapInArrow(lambda batches: _hashed(batches, least), "part int, n bigint, hashes array<int>")
+            .repartition(tasks, "part").select("part", "n", F.explode("hashes").alias("hash"))
+            .groupBy("part", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+            .groupBy(F.shiftright(bits, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, hash & 63)")).alias("bits"))
             .toArrow())
     sieve = np.zeros(1 << SIEVE_BITS - 6, np.int64)
     sieve[rows["at"].to_numpy()] = rows["bits"].to_numpy()
