@@ -8,12 +8,13 @@ once, and counts of all shards are added up.  Orders are sorted only as deep as
 phrases are long.
 
 A phrase is no more frequent than its parts.  A first pass adds up words and pairs by
-hash; the second extends and returns only what may reach the frequency asked for.
+hash, a second those triples whose pairs may reach the frequency asked for.  Only the
+last pass returns texts, and only of phrases that may reach it themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -31,7 +32,7 @@ UNKNOWN = "und"
 SHARD = 2_000_000
 #: Ends of pieces, which phrases do not cross, become line feeds; ASCII letters lower case; tabs blanks.
 MARKS = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b for b in range(256)).lower()
-#: Bits of the sieve of frequent words and pairs (16 MB).  A fuller sieve lets more through, and results stay the same.
+#: Bits of a sieve of frequent phrases (16 MB).  A fuller sieve lets more through, and results stay the same.
 SIEVE_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Parts into which hashes are dealt for counting, by bits above the 32 that are then left to tell them apart.
@@ -78,9 +79,29 @@ class Shard:
         found, times = np.unique(pair[inside] * len(self.words) + right, return_counts=True)
         return found // len(self.words), found % len(self.words), times
 
-    def pair_hashes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        mixed = (self.hashes[first] * MIX ^ self.hashes[second]) * MIX
-        return mixed ^ mixed >> np.uint64(29)
+    def phrase_hashes(self, *words: np.ndarray) -> np.ndarray:
+        """Hashes of phrases, given the numbers of their first words, second words and so on."""
+        mixed = self.hashes[words[0]]
+        for following in words[1:]:
+            mixed = (mixed * MIX ^ self.hashes[following]) * MIX
+            mixed ^= mixed >> np.uint64(29)
+        return mixed
+
+    def extended(self, sieve: bytes) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Pairs that pass ``sieve``, and triples of which both pairs do: arrays of first words and so on, then of counts."""
+        first, second, counts = self.pairs()
+        wanted = (first > 0) & (second > 0)
+        wanted[wanted] = _passes(sieve, self.phrase_hashes(first[wanted], second[wanted]))
+        pair, third, times = self.triples(wanted, counts)
+        kept = third > 0
+        kept[kept] = _passes(sieve, self.phrase_hashes(second[pair[kept]], third[kept]))
+        pair = pair[kept]
+        return [first[wanted], second[wanted], counts[wanted]], [first[pair], second[pair], third[kept], times[kept]]
+
+
+def _passes(sieve: bytes, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & np.uint64((1 << SIEVE_BITS) - 1)
+    return np.frombuffer(sieve, np.uint8)[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 != 0
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
@@ -94,8 +115,17 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
         pa.default_memory_pool().release_unused()
 
 
-def _hashed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of words and pairs, in one list for each part and count.
+def _words_and_pairs(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of all words and pairs."""
+    first, second, counts = shard.pairs()
+    real = (first > 0) & (second > 0)
+    return (np.concatenate([shard.hashes[1:], shard.phrase_hashes(first[real], second[real])]),
+            np.concatenate([shard.counts[1:], counts[real]]))
+
+
+def _hashed(batches: Iterator[pa.RecordBatch], least: int,
+            phrases: Callable[[Shard], tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the ``phrases`` of each shard, in one list for each part and count.
 
     Counts from ``least`` on are as good as ``least``, so the lists are few and long, and
     a hash takes little more than four bytes in the shuffle.
@@ -115,24 +145,21 @@ def _hashed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
             [pa.array(rows // (least + 1), pa.int32()), pa.array(rows % (least + 1)), alike], ["part", "n", "hashes"])
 
     for _, shard in _shards(batches):
-        first, second, counts = shard.pairs()
-        real = (first > 0) & (second > 0)
-        held.append((np.concatenate([shard.hashes[1:], shard.pair_hashes(first[real], second[real])]),
-                     np.concatenate([shard.counts[1:], counts[real]])))
+        held.append(phrases(shard))
         if sum(len(n) for _, n in held) >= HELD:
             yield lists()
     if held:
         yield lists()
 
 
-def _sieve(texts: DataFrame, least: int) -> bytes:
-    """One bit for each hash of a word or pair that occurs ``least`` times or more; others may share it.
+def _sieve(texts: DataFrame, least: int, phrases: Callable[[Shard], tuple[np.ndarray, np.ndarray]]) -> bytes:
+    """One bit for each hash of ``phrases`` that occurs ``least`` times or more; others may share it.
 
     Lists are dealt out by part, and the hashes in them counted where they arrive.
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = F.col("hash").bitwiseAND((1 << SIEVE_BITS) - 1)
-    rows = (texts.mapInArrow(lambda batches: _hashed(batches, least), "part int, n bigint, hashes array<int>")
+    rows = (texts.mapInArrow(lambda batches: _hashed(batches, least, phrases), "part int, n bigint, hashes array<int>")
             .repartition(tasks, "part").select("part", "n", F.explode("hashes").alias("hash"))
             .groupBy("part", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             .groupBy(F.shiftright(bits, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, hash & 63)")).alias("bits"))
@@ -150,33 +177,28 @@ def count_phrases(docs: DataFrame, least: int = 10) -> DataFrame:
     texts are empty, and a null ``lang`` is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(_sieve(texts, least))
-    low = np.uint64((1 << SIEVE_BITS) - 1)
+    context = docs.sparkSession.sparkContext
+    frequent = context.broadcast(_sieve(texts, least, _words_and_pairs))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sieve = np.frombuffer(shared.value, np.uint8)
+    def triples(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        *words, times = shard.extended(frequent.value)[1]
+        return shard.phrase_hashes(*words), times
 
-        def passes(hashes: np.ndarray) -> np.ndarray:
-            bit = hashes & low
-            return sieve[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 != 0
+    frequent_triples = context.broadcast(_sieve(texts, least, triples))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, shard in _shards(batches):
-            first, second, counts = shard.pairs()
-            wanted = (first > 0) & (second > 0)
-            wanted[wanted] = passes(shard.pair_hashes(first[wanted], second[wanted]))
-            pair, third, times = shard.triples(wanted, counts)
-            kept = third > 0
-            kept[kept] = passes(shard.pair_hashes(second[pair[kept]], third[kept]))
-            pair, third = pair[kept], third[kept]
-            single = np.flatnonzero(passes(shard.hashes) & (shard.counts > 0))
-            phrases = [[single], [first[wanted], second[wanted]], [first[pair], second[pair], third]]
+            single = np.flatnonzero(_passes(frequent.value, shard.hashes) & (shard.counts > 0))
+            (*pairs, counts), (*triple, times) = shard.extended(frequent.value)
+            kept = _passes(frequent_triples.value, shard.phrase_hashes(*triple))
+            phrases = [[single], pairs, [w[kept] for w in triple]]
             texts = [reduce(lambda a, b: pc.binary_join_element_wise(a, b, pa.scalar(b" ", pa.large_binary())),
                             [shard.words.take(pa.array(w)) for w in words]) for words in phrases]
             sizes = [len(t) for t in texts]
             text = pa.concat_arrays([pa.array([b""], pa.large_binary()), *texts]).cast(pa.large_string()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([language] * len(text)), text, pa.array(np.repeat(np.arange(4, dtype=np.int32), [1, *sizes])),
-                 pa.array(np.concatenate([[shard.counts.sum()], shard.counts[single], counts[wanted], times[kept]]))],
+                 pa.array(np.concatenate([[shard.counts.sum()], shard.counts[single], counts, times[kept]]))],
                 ["lang", "phrase", "words", "n"])
 
     return (texts.mapInArrow(run, "lang string, phrase string, words int, n bigint")
