@@ -39,6 +39,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 PARTS = 1024
 #: Hashes that a task holds to add up equal ones before it hands them on.
 HELD = 2_000_000
+#: Parts of a language that are ranked apart first, so that its final ranking sees few rows of each.
+HEATS = 64
 
 
 class Shard:
@@ -232,8 +234,10 @@ def collocations(docs: DataFrame, least: int = 10, part_of: int = 50, most: int
                    " div (cast(l as decimal(15, 0)) * cast(r as decimal(15, 0)))")
     scored = cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(
         F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    first = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    first = scored
+    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(HEATS))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        first = first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     sizes = counts.where("words = 0").select("lang", "n")
     return first.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 

@@ -9,6 +9,8 @@ half of them may lie in repeated three-word windows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tickwise.llm import corpus, voting
 from tickwise.session import materialize
 
 LETTER = "[\\p{L}\\p{M}]"
-#: Low bits of a window's number that hold its place in the text.
+#: Low bits of a window's number that hold its place in the text; longer texts keep the two apart.
 PLACE_BITS = 24
 #: Counts of a text, in the order in which they are returned.
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -44,30 +46,44 @@ def with_counts(docs: DataFrame, name: str) -> DataFrame:
     All work is on arrays within the row.  Each three-word window becomes one
     number, 40 bits of its hash above 24 bits of its place; once sorted, equal
     windows are neighbours (their words are compared, so that a collision does not
-    count), and one pass over their places counts the words they cover.  Null
-    counts as the empty text.  Places of texts beyond 16 million words overlap.
+    count), and one pass over their places counts the words they cover.  Texts with
+    more places than that sort pairs of hash and place, which take more memory.  Null
+    counts as the empty text.
     """
     text = F.coalesce("text", F.lit(""))
-    w, lines, windows, repeats = (corpus.free_name(docs, f"_{x}") for x in ("w", "lines", "windows", "repeats"))
+    w, lines, windows, wide, repeats = (
+        corpus.free_name(docs, f"_{x}") for x in ("w", "lines", "windows", "wide_windows", "repeats"))
     places = (1 << PLACE_BITS) - 1
     df = docs.withColumns({
         w: corpus.words("text"),
         lines: F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(" \t\x0b\x0c\r")) != ""),
     })
-    df = df.withColumn(windows, F.when(F.size(w) > 3, F.sort_array(F.transform(
-        F.sequence(F.lit(0), F.size(w) - 3),
-        lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(~places).bitwiseOR(i)))))
-
-    def same(x: Column, y: Column) -> Column:
-        i, j = (v.bitwiseAND(places).cast("int") for v in (x, y))
-        alike = F.lit(True)
-        for k in range(3):
-            alike = alike & (F.get(w, i + k) == F.get(w, j + k))
-        return (F.shiftright(x, PLACE_BITS) == F.shiftright(y, PLACE_BITS)) & alike
-
-    df = df.withColumn(repeats, F.sort_array(F.transform(F.filter(
-        windows, lambda x, k: same(x, F.get(windows, k + 1)) | same(x, F.get(windows, k - 1))),
-        lambda x: x.bitwiseAND(places).cast("int"))))
+    n, starts = F.size(w), F.sequence(F.lit(0), F.size(w) - 3)
+
+    def hashed(i: Column) -> Column:
+        return F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
+
+    df = df.withColumns({
+        windows: F.when((n > 3) & (n <= places + 1), F.sort_array(F.transform(
+            starts, lambda i: hashed(i).bitwiseAND(~places).bitwiseOR(i)))),
+        wide: F.when(n > places + 1, F.sort_array(F.transform(
+            starts, lambda i: F.struct(hashed(i).alias("hash"), i.alias("at"))))),
+    })
+
+    def repeated(name: str, hash_of: Callable[[Column], Column], place: Callable[[Column], Column]) -> Column:
+        """Places of the sorted windows in the column ``name`` that have an equal neighbour."""
+        def same(x: Column, y: Column) -> Column:
+            alike = hash_of(x) == hash_of(y)
+            for k in range(3):
+                alike = alike & (F.get(w, place(x) + k) == F.get(w, place(y) + k))
+            return alike
+
+        return F.sort_array(F.transform(F.filter(
+            name, lambda x, k: same(x, F.get(name, k + 1)) | same(x, F.get(name, k - 1))), place))
+
+    df = df.withColumn(repeats, F.coalesce(
+        repeated(windows, lambda x: F.shiftright(x, PLACE_BITS), lambda x: x.bitwiseAND(places).cast("int")),
+        repeated(wide, lambda x: x["hash"], lambda x: x["at"])))
     covered = F.aggregate(
         repeats, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")),
         lambda acc, at: F.struct(at.alias("last"), (acc.n + F.least(F.lit(3), at - acc["last"])).alias("n")),
