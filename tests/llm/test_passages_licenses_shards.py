@@ -58,6 +58,19 @@ def test_passages_whose_stretches_all_have_other_first_holders(spark):
     assert all(b in refs[a] or refs[a] & refs[b] for a, b in pairs)
 
 
+def test_changed_passages_whose_stretches_stand_in_earlier_texts(spark):
+    texts, pairs = [], []
+    for case in range(12):
+        passage = prose(5000 + case, 72).split()
+        copies = [[f"changed{k}" if i % 24 == 8 + 8 * k else w for i, w in enumerate(passage)] for k in range(2)]
+        texts += [f"{prose(5100 + 40 * case + k, 70)} {' '.join(passage[k:k + 36])} {prose(6100 + 40 * case + k, 70)}" for k in range(0, 37, 4)]
+        texts += [f"{prose(7100 + 2 * case + k, 70)} {' '.join(copy)} {prose(8100 + 2 * case + k, 70)}" for k, copy in enumerate(copies)]
+        pairs.append((len(texts) - 1, len(texts) - 2))
+    rows = shared_passages.find_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.ref_id) for r in rows} >= set(pairs)
+    assert len({(r.doc_id, r.ref_id, r.start) for r in rows}) == len(rows)
+
+
 def test_every_shared_window_is_in_a_passage(spark):
     rng = random.Random(5)
     pieces = [prose(900 + k, rng.randint(20, 90)) for k in range(30)]
