@@ -4,7 +4,8 @@ import random
 from collections import Counter, defaultdict
 
 from tickwise.llm import licenses, shared_passages, sharding
-from tickwise.session import materialize, run_folder
+from tickwise.session import FREE_SHUFFLES, materialize, run_folder, workspace
+from tickwise.sources.tables import file_system
 
 from .samples import prose, table
 
@@ -94,6 +95,18 @@ def test_every_copy_of_a_passage_in_a_document(spark):
     assert sorted((r.doc_id, r.ref_id, round(r.start, -1)) for r in rows) == [(1, 0, 0), (1, 1, 170), (1, 1, 340)]
 
 
+def test_passages_leave_only_the_tables_their_result_reads(spark):
+    fs, folder = file_system(spark, f"{workspace(spark)}/tickwise")
+    fs.mkdirs(folder)
+    before, setting = {str(f.getPath()) for f in fs.listStatus(folder)}, spark.conf.get(FREE_SHUFFLES)
+    passage = prose(710, 80)
+    found = shared_passages.find_passages(table(spark, [f"{prose(711 + k, 90)} {passage}" for k in range(2)]))
+    new = [f.getPath().getName() for f in fs.listStatus(folder) if str(f.getPath()) not in before]
+    assert sorted(n.rpartition("-")[0] for n in new) == ["chain-texts", "later-chains", "passages"]
+    assert [(r.doc_id, r.ref_id) for r in found.collect()] == [(1, 0)]
+    assert spark.conf.get(FREE_SHUFFLES) == setting
+
+
 def test_common_words():
     assert shared_passages.common_words("a b c d".split(), "b x d a".split()) == 2
     assert shared_passages.common_words([], ["a"]) == 0
