@@ -107,6 +107,21 @@ def test_passages_leave_only_the_tables_their_result_reads(spark):
     assert spark.conf.get(FREE_SHUFFLES) == setting
 
 
+def test_stock_phrase_in_many_texts(spark):
+    phrase, passage = prose(720, 24), prose(721, 60).split()
+    texts = [" ".join([*(f"a{k}b{i}" for i in range(70)), phrase if k < 90 else "the " * 30, *(f"c{k}d{i}" for i in range(70))]) for k in range(180)]
+    for k in range(2):
+        changed = [f"changed{k}" if i % 20 == 5 + 10 * k else w for i, w in enumerate(passage)]
+        texts.append(" ".join([prose(730 + k, 70), *changed[:30], phrase, *changed[30:], prose(740 + k, 70)]))
+    fs, folder = file_system(spark, f"{workspace(spark)}/tickwise")
+    fs.mkdirs(folder)
+    before = {str(f.getPath()) for f in fs.listStatus(folder)}
+    found = {(r.doc_id, r.ref_id) for r in shared_passages.find_passages(table(spark, texts)).collect()}
+    assert found == {(181, 180)}
+    compared = [str(f.getPath()) for f in fs.listStatus(folder) if str(f.getPath()) not in before and "later-chains" in str(f.getPath())]
+    assert spark.read.parquet(*compared).count() < 200
+
+
 def test_common_words():
     assert shared_passages.common_words("a b c d".split(), "b x d a".split()) == 2
     assert shared_passages.common_words([], ["a"]) == 0
