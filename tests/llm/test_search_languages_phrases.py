@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tickwise.llm import languages, phrases, ranked_search
@@ -122,3 +123,21 @@ def test_collocations(spark, monkeypatch, sieve):
                  for rank, (score, a, p, left, right) in enumerate(sorted(scored)[:40], 1)]
     docs = spark.createDataFrame(rows, "lang string, text string")
     assert sorted(map(tuple, phrases.collocations(docs, most=40).collect())) == sorted(want)
+
+
+def test_shards_fill_up_with_one_language(monkeypatch):
+    """Languages in turn need no more shards than each has text for."""
+    monkeypatch.setattr(phrases, "SHARD", 1000)
+    batch = pa.record_batch({"lang": ["en", "fr", "de"] * 50, "text": ["ten words " * 5, "mots " * 10, None] * 50})
+    shards = [(language, int(shard.counts.sum())) for language, shard in phrases._shards(iter([batch]))]
+    assert sorted(shards) == [("de", 0), ("en", 100), ("en", 200), ("en", 200), ("fr", 100), ("fr", 200), ("fr", 200)]
+
+
+def test_phrase_counts_of_odd_rows(spark):
+    """Repeated rows count each time; null, empty and blank texts have no phrases."""
+    rows = [("en", "a  b\tc. A b"), (None, "a b"), ("en", None), ("fr", ""), ("de", " \t\n"), (None, None), ("en", ". ;")] * 3
+    got = phrases.count_phrases(spark.createDataFrame(rows, "lang string, text string"), 3).collect()
+    found, words = counted(rows)
+    want = [(language, " ".join(p), len(p), n) for language, counts in found.items() for p, n in counts.items()]
+    assert sorted(map(tuple, got)) == sorted(want + [(language, "", 0, n) for language, n in
+                                                     {**dict.fromkeys(["en", "fr", "de", "und"], 0), **words}.items()])
