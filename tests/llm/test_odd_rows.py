@@ -1,6 +1,9 @@
 """Every operator copes with odd rows, empty tables and columns named like its own."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.llm import (
     decontamination,
@@ -87,3 +90,18 @@ def test_search_languages_and_phrases(spark, items):
     common = phrases.collocations(docs).collect()
     assert {r.lang for r in common} <= {"en", "und"} and ("word word word", 2998) in {(r.phrase, r.a) for r in common}
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("kind", personal_data.KINDS)
+def test_signs_of_personal_data_hide_none(spark, monkeypatch, kind):
+    """Texts that are only looked through for signs have no spans, and signs alone make none.  All data is made up for the test."""
+    rng = random.Random(kind)
+    pieces = ["a.b+c@mail.example", "@x", "10.2.3.4", "1.2.3.", "4111 1111 1111 1111", "4111-1111-1111-1", "+49 30 1234567", "+1 (2", "555-010-1234",
+              "(555) 010 1234", "123-45-6789", "12 3456", "ann (at) mail dot example", "ann [ at ] mail.example", "(at)", " ", "\n", ".", "é", "7", "w"]
+    texts = [None, "", *pieces, *("".join(rng.choice(pieces) for _ in range(rng.randint(2, 6))) for _ in range(300))]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    text = F.coalesce("text", F.lit(""))
+    found = docs.select(personal_data._spans(text, kind)).collect()
+    monkeypatch.setitem(personal_data.SIGNS, kind, "")
+    assert found == docs.select(personal_data._spans(text, kind)).collect()
+    assert any(r[0] for r in found) and not all(r[0] for r in found)

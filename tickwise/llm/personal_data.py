personal_spans: look for cheap signs of personal data before trying the full patterns

Symptom: op9_personal_spans took 561 CPU seconds a GB, nearly all of it in the one stage that matches patterns.
Evidence: Every text was run through five full patterns just to learn whether it has a match. Over 51,282 texts the patterns for written-out addresses and numbers took 10.8 s and e-mail addresses 3.9 s, though only one text in forty has any.
Fix: A short expression that every match must contain now decides whether a text is searched at all (2.6 s and 1.0 s on the same texts); the patterns themselves are unchanged.
Effect: at 0.6 GB of input CPU 594 -> 431 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3693 -> 1603 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 88 -> 39 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 412 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -33,6 +33,14 @@ PATTERNS = {
                 r"|(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]{1,64}+"
                 r" ?(?:[(\[] ?dot ?[)\]]|\.) ?[A-Za-z]{2,12}",
 }
+#: What a text with a match holds at least.  Most texts hold none of it, and these are found much faster than the patterns fail.
+SIGNS = {
+    "email": r"@[A-Za-z0-9-]",
+    "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13}",
+    "phone": r"\+[0-9]",
+    "proposed": r"[0-9]{2}[ .-][0-9]{4}|[(\[] ?at ?[)\]]",
+}
 #: Known endings of mail domains, first digits of cards, and networks and area codes that belong to no person.
 MAIL_ENDINGS = r"\b(?:com|org|net|edu|info|io|eu|de|fr|es|it|nl|pl|uk|us|ca|au|ch|at|be)$"
 CARD_STARTS = "^[3-6]"
@@ -94,7 +102,7 @@ def _spans(text: Column, kind: str) -> Column:
 
     parts = F.array(F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found")))
     spans = F.get(F.transform(parts, placed), F.lit(0))
-    return F.when(text.rlike(pattern), F.filter(spans, lambda s: _holds(kind, s["match"]))).otherwise(empty)
+    return F.when(text.rlike(SIGNS[kind]), F.filter(spans, lambda s: _holds(kind, s["match"]))).otherwise(empty)
 
 
 def _holds(kind: str, match: Column) -> Column:
