@@ -61,6 +61,25 @@ def test_pairs_bound_tighter_than_single_terms(spark):
     assert 0 < ranked_search.Postings(rows).bounds([0, 1], weights, [1, 1])[0] < alone
 
 
+def test_postings_are_written_once(spark, monkeypatch):
+    """Only lists of frequent terms are written again, with their joint impacts."""
+    written = []
+
+    def materialize(df, job, write=ranked_search.materialize):
+        written.append(write(df, job))
+        return written[-1]
+
+    monkeypatch.setattr(ranked_search, "materialize", materialize)
+    monkeypatch.setattr(ranked_search, "FREQUENT", 2)
+    texts = [f"The the of {i} {i % 7}x" for i in range(50)] + [None, "", " .\n", "Émile\x1cof"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    index = ranked_search.build_index(docs)
+    lists = sum(t.where("places is not null").count() for t in written if "places" in t.columns)
+    assert (index.documents, lists, index.postings.count()) == (51, 60 + 2, 60)
+    assert index.postings.where("highest = array_max(impacts) and size(places) = size(impacts)").count() == 60
+    assert ranked_search.extent(docs) == (51, 252)
+
+
 #: Syllables of four made-up languages; the first two and the last two are alike.
 SYLLABLES = {"de": "sch ung ein ver ge ich keit", "nl": "sch ing een ver ge ijk heid",
              "es": "ción mente ado ar os que la", "pt": "ção mente ado ar os que lha"}

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm import arrow, corpus
-from tickwise.llm.decontamination import WORD_BYTES
+from tickwise.llm.decontamination import WORD_BYTES, split_words
 from tickwise.session import materialize
 
 #: Most frequent terms of the corpus for whose pairs joint impacts are kept.
@@ -50,7 +50,18 @@ def _weight(documents: int, holding: Column) -> Column:
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
+
+
+def extent(docs: DataFrame) -> tuple[int, int]:
+    """How many texts have terms, and how many terms they have together."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in arrow.chunks(batches, 0):
+            lengths = [len(split_words(t)) for t in texts]
+            yield pa.RecordBatch.from_pydict({"documents": [sum(n > 0 for n in lengths)], "length": [sum(lengths)]})
+
+    sums = docs.select("text").mapInArrow(read, "documents bigint, length bigint").agg(F.sum("documents"), F.sum("length")).first()
+    return sums[0] or 0, sums[1] or 0
 
 
 def occurrences(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,39 +98,38 @@ def build_index(docs: DataFrame) -> Index:
     documents of their own.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    documents, length = extent(docs)
+    names = ["block", "term", "places", "impacts", "highest", "holding", "doc_ids"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch, texts in arrow.chunks(batches, 1):
             order = pc.sort_indices(batch.column(0))
             lengths, terms, holding, places, times = occurrences([texts[i] for i in order.to_pylist()])
-            lists = [_lists(x, holding) for x in (places, times, lengths[places])]
+            impacts = 10**9 * times // (1000 * times + 12 * (75 + 25 * lengths[places] * documents // max(length, 1)))
+            highest = np.maximum.reduceat(impacts, np.cumsum(holding) - holding) if len(terms) else impacts
             doc_ids = pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), batch.column(0).take(order))
+            lists = [_lists(places.astype(np.int32), holding), _lists(impacts, holding)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block] * len(terms), pa.int64()), terms, *lists, pa.nulls(len(terms), doc_ids.type)],
-                ["block", "term", "places", "times", "lengths", "doc_ids"])
+                [pa.array([block] * len(terms), pa.int64()), terms, *lists, pa.array(highest), pa.array(holding), pa.nulls(len(terms), doc_ids.type)],
+                names)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([None], pa.string()), pa.nulls(1, lists[0].type), pa.nulls(1, lists[0].type),
-                 _lists(lengths, np.array([len(lengths)])), doc_ids], ["block", "term", "places", "times", "lengths", "doc_ids"])
+                [pa.array([block]), pa.array([None], pa.string()), *(pa.nulls(1, x.type) for x in lists),
+                 pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), doc_ids], names)
             block += 1
 
-    raw = materialize(docs.select("doc_id", "text").mapInArrow(
-        read, f"block bigint, term string, places array<int>, times array<int>, lengths array<int>, doc_ids array<{kind}>"), "occurrences")
-    blocks = raw.where("term is null").select("block", "doc_ids", "lengths")
-    documents, length = (x or 0 for x in blocks.agg(
-        F.sum(F.size(F.array_remove("lengths", 0))), F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n))).first())
-    terms = materialize(raw.where("term is not null").groupBy("term").agg(F.sum(F.size("places")).alias("holding")), "terms")
+    written = materialize(docs.select("doc_id", "text").mapInArrow(read, (
+        "block bigint, term string, places array<int>, impacts array<bigint>, highest bigint, "
+        f"holding bigint, doc_ids array<{kind}>")), "postings")
+    rated = written.where("term is not null").drop("holding", "doc_ids")
+    terms = materialize(written.where("term is not null").groupBy("term").agg(F.sum("holding").alias("holding")), "terms")
     weights = {r[0]: r[1] for r in terms.orderBy(F.desc("holding"), "term").limit(FREQUENT)
                .select("term", _weight(documents, F.col("holding"))).collect()}
 
-    impact = f"""zip_with(times, lengths, (t, n) ->
-        (1000000000L * t) div (1000L * t + 12 * (75 + (25L * n * {documents}L) div {max(length, 1)}L)))"""
-    rated = raw.where("term is not null").select("block", "term", "places", F.expr(impact).alias("impacts"))
-    rated = rated.withColumn("highest", F.array_max("impacts"))
     common = F.col("term").isin(*weights)
-    pairs = rated.where(common).groupBy("block").applyInArrow(lambda rows: pair_up(rows, weights), POSTINGS)
+    pairs = materialize(rated.where(common).groupBy("block").applyInArrow(lambda rows: pair_up(rows, weights), POSTINGS), "pairs")
     postings = rated.where(~common).withColumns({"number": F.lit(None).cast("int"), "joint": F.lit(None).cast("array<bigint>")})
-    return Index(materialize(postings.unionByName(pairs), "postings"), blocks.select("block", "doc_ids"), terms, documents)
+    return Index(postings.unionByName(pairs), written.where("term is null").select("block", "doc_ids"), terms, documents)
 
 
 class Postings:
